@@ -89,14 +89,26 @@ def apply_write_log(target: DataFrame, log: DataFrame, seq: str = "seq", mode: s
     return with_open_date(multiplied.unionByName(null_keyed))
 
 
+# Values compared, in this order, to break a tie between rows of one key that
+# arrived at the same instant in the same batch but differ: the row with more
+# non-null values wins, then the row with the greater values.
+TIEBREAK_COLUMNS = [c for c in CANDLE_COLUMNS if c not in KEY]
+
+
+def _non_null_count() -> Column:
+    return reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in TIEBREAK_COLUMNS])
+
+
 def latest_per_key(rows: DataFrame, order: list[str], columns: list[str] | None = None) -> DataFrame:
     """One row per key (symbol, interval, open_time; nulls grouped together):
     the row with the greatest ``order`` struct, plus ``versions``, the number
-    of rows that had the key. A grouped max_by, so partial aggregation
-    collapses repeats before the shuffle."""
+    of rows that had the key. Rows still tied are ranked by TIEBREAK_COLUMNS,
+    so the choice never depends on task order. A grouped max_by, so partial
+    aggregation collapses repeats before the shuffle."""
     columns = columns or [c for c in rows.columns if c not in KEY]
+    ranking = F.struct(*[F.col(c) for c in order], _non_null_count(), *[F.col(c) for c in TIEBREAK_COLUMNS])
     return rows.groupBy(*KEY).agg(
-        F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest"),
+        F.max_by(F.struct(*columns), ranking).alias("_latest"),
         F.count(F.lit(1)).alias("versions"),
     ).select(*KEY, "versions", "_latest.*")
 
