@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PREFIXES = ("validated", "elements", "checks", "merge", "grid")
+_PREFIXES = ("validated", "elements", "ingest", "checks", "ingest_outcome", "merge", "grid")
 
 
 def _text(name: str) -> str:
@@ -29,6 +29,11 @@ def reference_sql(job: str) -> str:
         marker = "{" + prefix + "}"
         if marker in sql:
             sql = sql.replace(marker, _body(prefix))
+    for prefix in _PREFIXES:
+        # Prefixes may name later prefixes too.
+        marker = "{" + prefix + "}"
+        if marker in sql:
+            sql = sql.replace(marker, _body(prefix))
     return sql
 
 
