@@ -135,3 +135,28 @@ def plan_incremental_requests(spark: SparkSession, folder: str, end_ms: int = 17
     from candela.plans.table import series_cursor
 
     return R.plan_incremental_requests(series_cursor(spark, folder), end_ms)
+
+
+def cursor_paginate(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay sequential cursor pagination for every valid request over the
+    candles of its usable last attempts: one row per call with its start,
+    the candles it returns and the last close time."""
+    from candela.operators.pagination import paginate
+
+    ws = Workspace(spark, "cursor_paginate")
+    _, candles = decoded_last_attempts(spark, folder, ws)
+    exchange = ws.land(
+        candles.select(
+            "request_id",
+            times.epoch_ms(F.col("open_time")).alias("open_ms"),
+            times.epoch_ms(F.col("close_time")).alias("close_ms"),
+            "fetch_id",
+            "row_index",
+        ),
+        "exchange",
+    )
+    requests = ws.land(
+        R.valid_requests(read_requests(spark, folder)).select("request_id", "interval", "start_ms", "end_ms", "batch_size"),
+        "requests",
+    )
+    return ws.land(paginate(exchange, requests), "calls")
