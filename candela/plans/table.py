@@ -37,9 +37,9 @@ HOT_SYMBOL = "VELDRAUSDT"
 
 def seed_table(spark: SparkSession, folder: str, ws: Workspace) -> CandleTable:
     """A new candle table under the workspace holding the stored snapshot."""
-    table = CandleTable(spark, ws.path("table")).ensure()
-    table.append(read_stored(spark, folder))
-    return table
+    table = CandleTable(spark, ws.path("table"))
+    table.load_snapshot(read_stored(spark, folder))
+    return table.ensure()
 
 
 def conform_candles(spark: SparkSession, folder: str) -> DataFrame:
