@@ -16,8 +16,8 @@ derives the final table from all steps at once, per key:
 Both are window aggregates over one hash partitioning by key, so the whole
 log costs one shuffle however many steps it holds. The key includes
 ``open_time``, so a hot symbol does not make a hot key. Matching is plain
-equality: a key with a null part never matches, and such rows are passed
-through as inserts without entering the shuffle.
+equality: a key with a null part never matches, so such a row forms a
+window group of its own and is kept as an insert.
 """
 
 from __future__ import annotations
@@ -61,10 +61,13 @@ def apply_write_log(target: DataFrame, log: DataFrame, seq: str = "seq", mode: s
     steps = log.select(*CANDLE_COLUMNS, F.col(seq).alias("_seq"), F.col(mode).alias("_mode"))
     rows = base.unionByName(steps)
 
-    null_keyed = rows.where(_has_null_key()).select(*CANDLE_COLUMNS)
-    keyed = rows.where(~_has_null_key())
+    # Plain equality never matches a key with a null part, so each such row
+    # gets a window group of its own: its whole content joins the partition
+    # key. Rows sharing such a group are identical, and each keeps one copy.
+    alone = F.when(_has_null_key(), F.struct(*CANDLE_COLUMNS, "_seq", "_mode"))
+    keyed = rows.withColumn("_alone", alone)
 
-    by_key = Window.partitionBy(*KEY)
+    by_key = Window.partitionBy(*KEY, "_alone")
     running = by_key.orderBy(F.col("_seq").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     is_upsert = F.col("_mode") == UPSERT
     is_append = F.col("_mode") == APPEND
@@ -86,7 +89,7 @@ def apply_write_log(target: DataFrame, log: DataFrame, seq: str = "seq", mode: s
     multiplied = survivors.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
     ).select(*CANDLE_COLUMNS)
-    return with_open_date(multiplied.unionByName(null_keyed))
+    return with_open_date(multiplied)
 
 
 # Values compared, in this order, to break a tie between rows of one key that

@@ -124,10 +124,16 @@ def _value(values: Column, i: int) -> Column:
     return F.get(values, F.lit(i))
 
 
-def element_reason(element: Column) -> Column:
-    """Why a raw page element cannot be decoded, or null when it can:
-    short_row, not_number or trades_out_of_range, the first that applies."""
-    values = F.from_json(element, "array<string>")
+def element_values(element: Column) -> Column:
+    """The values of a raw page element as text, or null when it is not a
+    JSON array."""
+    return F.from_json(element, "array<string>")
+
+
+def element_reason(values: Column) -> Column:
+    """Why a page element (its values, from element_values) cannot be
+    decoded, or null when it can: short_row, not_number or
+    trades_out_of_range, the first that applies."""
     short = values.isNull() | (F.size(values) < ROW_WIDTH)
     not_number = F.lit(False)
     for i, name in enumerate(ROW_POSITIONS):
@@ -172,20 +178,22 @@ def _typed_candle(values: Column) -> list[Column]:
 
 def explode_elements(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of every JSON-array body: ``keep`` columns,
-    ``row_index`` (0-based), the raw element text and its reject ``reason``.
-    Bodies that are not JSON arrays give no rows."""
+    ``row_index`` (0-based), the raw element text, its parsed ``values`` and
+    its reject ``reason``. Bodies that are not JSON arrays give no rows.
+    Each element is parsed once; the reason and the typed candle read the
+    parsed column."""
     elements = pages.select(*keep, F.posexplode(body_elements(F.col("body"))).alias("row_index", "raw"))
-    return elements.withColumn("row_index", F.col("row_index").cast("int")).withColumn(
-        "reason", element_reason(F.col("raw"))
+    parsed = elements.withColumn("row_index", F.col("row_index").cast("int")).withColumn(
+        "values", element_values(F.col("raw"))
     )
+    return parsed.withColumn("reason", element_reason(F.col("values")))
 
 
 def decode_elements(elements: DataFrame, keep: list[str]) -> DataFrame:
     """Typed candles of accepted elements (reason null): ``keep`` columns,
     ``row_index`` and the thirteen candle columns."""
-    values = F.from_json(F.col("raw"), "array<string>")
     ok = elements.where(F.col("reason").isNull())
-    return ok.select(*keep, "row_index", *_typed_candle(values))
+    return ok.select(*keep, "row_index", *_typed_candle(F.col("values")))
 
 
 def decode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
