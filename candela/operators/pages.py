@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candela.schema import CANDLE_COLUMNS
+
 # Outcome labels of a recorded attempt.
 OK = "ok"
 EMPTY = "empty"
@@ -157,7 +159,7 @@ def _typed_candle(values: Column) -> list[Column]:
         return (_value(values, i)).try_cast("double")
 
     def whole(i: int) -> Column:
-        return (_value(values, i)).try_cast("decimal(38,0)").cast("bigint")
+        return (_value(values, i)).try_cast("decimal(38,0)").try_cast("bigint")
 
     return [
         F.timestamp_millis(whole(0)).alias("open_time"),
@@ -170,30 +172,55 @@ def _typed_candle(values: Column) -> list[Column]:
         amount(4).alias("close"),
         amount(5).alias("volume"),
         amount(7).alias("quote_asset_volume"),
-        whole(8).cast("int").alias("number_of_trades"),
+        whole(8).try_cast("int").alias("number_of_trades"),
         amount(9).alias("taker_buy_base_volume"),
         amount(10).alias("taker_buy_quote_volume"),
     ]
 
 
-def explode_elements(pages: DataFrame, keep: list[str]) -> DataFrame:
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages with at least as many partitions as the cluster has cores.
+
+    Parsing bodies is the costly part of decoding; a small landing table can
+    sit in one Parquet row group, which Spark reads as one task. Only then
+    are the pages shuffled (by fetch_id); large inputs keep their splits."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "fetch_id")
+    return pages
+
+
+def explode_elements(pages: DataFrame, keep: list[str], raw: bool = False) -> DataFrame:
     """One row per element of every JSON-array body: ``keep`` columns,
-    ``row_index`` (0-based), the raw element text, its parsed ``values`` and
-    its reject ``reason``. Bodies that are not JSON arrays give no rows.
-    Each element is parsed once; the reason and the typed candle read the
-    parsed column."""
-    elements = pages.select(*keep, F.posexplode(body_elements(F.col("body"))).alias("row_index", "raw"))
+    ``row_index`` (0-based), the reject ``reason`` and the thirteen typed
+    candle columns (meaningful where reason is null; symbol and interval
+    come from the page row). With ``raw`` the element's text is kept too.
+    Bodies that are not JSON arrays give no rows.
+
+    Each body and each element is parsed once; the parsed values are
+    dropped before the result is used, so landing it stores compact typed
+    columns."""
+    carry = [k for k in keep if k not in ("symbol", "interval")]
+    elements = spread(pages).select(
+        *carry, "symbol", "interval", F.posexplode(body_elements(F.col("body"))).alias("row_index", "raw")
+    )
     parsed = elements.withColumn("row_index", F.col("row_index").cast("int")).withColumn(
         "values", element_values(F.col("raw"))
     )
-    return parsed.withColumn("reason", element_reason(F.col("values")))
+    values = F.col("values")
+    return parsed.select(
+        *carry,
+        "row_index",
+        *(["raw"] if raw else []),
+        element_reason(values).alias("reason"),
+        *_typed_candle(values),
+    )
 
 
 def decode_elements(elements: DataFrame, keep: list[str]) -> DataFrame:
     """Typed candles of accepted elements (reason null): ``keep`` columns,
     ``row_index`` and the thirteen candle columns."""
-    ok = elements.where(F.col("reason").isNull())
-    return ok.select(*keep, "row_index", *_typed_candle(F.col("values")))
+    return elements.where(F.col("reason").isNull()).select(*keep, "row_index", *CANDLE_COLUMNS)
 
 
 def decode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -223,7 +250,7 @@ def malformed_page_rows(pages: DataFrame) -> DataFrame:
         F.lit("bad_body").alias("reason"),
         F.col("body").alias("raw"),
     )
-    elements = explode_elements(ok200, ["fetch_id", "request_id"])
+    elements = explode_elements(ok200, ["fetch_id", "request_id"], raw=True)
     bad_rows = elements.where(F.col("reason").isNotNull()).select(
         "fetch_id", "request_id", "row_index", "reason", "raw"
     )
