@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candela.functions.intervals import FIXED_WIDTH_MS, INTERVALS, PLANNING_MONTH_MS
@@ -16,21 +17,34 @@ def test_pages_tile_the_range(spark, interval):
     rows = [request(i, interval=interval, start="2024-01-01", end=rnd.choice(["2024-01-01", "2024-01-03", "2024-02-29"]),
                     batch_size=rnd.choice([1, 7, 500, 1000])) for i in range(3)]
     valid = R.valid_requests(requests(spark, *rows))
-    plan = R.plan_pages(valid).orderBy("request_id", "page_no").collect()
-    bounds = {r["request_id"]: r for r in valid.collect()}
     width = FIXED_WIDTH_MS.get(interval, PLANNING_MONTH_MS)
-    by_request = {}
-    for p in plan:
-        by_request.setdefault(p["request_id"], []).append(p)
-    for rid, pages in by_request.items():
+    plan = R.plan_pages(valid)
+    # Every page follows the previous one with no gap, is numbered in
+    # order and spans at most batch_size widths; checked inside Spark, as a
+    # one-second range with one-candle pages has millions of pages.
+    order = Window.partitionBy("request_id").orderBy("page_no")
+    checked = plan.withColumn("prev_end", F.lag("page_end_ms").over(order)).withColumn(
+        "prev_no", F.lag("page_no").over(order)
+    )
+    per_request = checked.groupBy("request_id").agg(
+        F.min("page_start_ms").alias("first"),
+        F.max("page_end_ms").alias("last"),
+        F.min("page_no").alias("min_no"),
+        F.count(F.lit(1)).alias("pages"),
+        F.max("page_no").alias("max_no"),
+        F.count_if(F.col("prev_end").isNotNull() & (F.col("page_start_ms") != F.col("prev_end") + 1)).alias("gaps"),
+        F.count_if(F.col("prev_no").isNotNull() & (F.col("page_no") != F.col("prev_no") + 1)).alias("jumps"),
+        F.count_if(F.col("page_end_ms") - F.col("page_start_ms") + 1 > F.col("page_limit").cast("bigint") * width).alias("too_long"),
+        F.count_if(F.col("page_end_ms") < F.col("page_start_ms")).alias("empty"),
+    )
+    got = {r["request_id"]: r for r in per_request.collect()}
+    bounds = {r["request_id"]: r for r in valid.collect()}
+    assert set(got) == set(bounds)
+    for rid, g in got.items():
         b = bounds[rid]
-        assert pages[0]["page_start_ms"] == b["start_ms"] and pages[-1]["page_end_ms"] == b["end_ms"]
-        for i, p in enumerate(pages):
-            assert p["page_no"] == i
-            assert p["page_end_ms"] - p["page_start_ms"] + 1 <= b["batch_size"] * width
-            if i:
-                assert p["page_start_ms"] == pages[i - 1]["page_end_ms"] + 1
-    assert set(by_request) == set(bounds)
+        assert (g["first"], g["last"]) == (b["start_ms"], b["end_ms"])
+        assert g["min_no"] == 0 and g["max_no"] == g["pages"] - 1
+        assert g["gaps"] == g["jumps"] == g["too_long"] == g["empty"] == 0
 
 
 def test_one_second_day_with_page_size_one_plans_every_second(spark):
