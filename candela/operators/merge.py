@@ -141,30 +141,38 @@ def merge_stats(target: DataFrame, source: DataFrame) -> DataFrame:
     updated (a value differs) or unchanged, source rows inserted, target
     rows kept, and the row count afterwards.
 
-    One full outer join of per-key summaries: the target is first reduced to
-    its distinct versions per key with their copy counts."""
-    t_versions = target.groupBy(*CANDLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    Target rows are counted in one pass; only those whose key is in the
+    source are shuffled and compared, folded into distinct versions with
+    copy counts first. Kept rows are all target rows minus matched ones."""
+    # Only target rows with a source key can be updated or unchanged; the
+    # rest are counted, not shuffled. Matched rows fold into distinct
+    # versions with copy counts before they meet the source.
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in CANDLE_COLUMNS])
     s_null_key = reduce(lambda a, b: a | b, [F.col(f"s_{k}").isNull() for k in KEY])
-    joined = t_versions.where(~_has_null_key()).join(
-        s.where(~s_null_key), [F.col(k) == F.col(f"s_{k}") for k in KEY], "full_outer"
+    s_keys = s.where(~s_null_key)
+    matched = target.select(*CANDLE_COLUMNS).join(
+        s_keys.select(*[F.col(f"s_{k}").alias(k) for k in KEY]), KEY, "left_semi"
     )
-    in_target = F.col("symbol").isNotNull()
-    in_source = F.col("s_symbol").isNotNull()
+    versions = matched.groupBy(*CANDLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = versions.join(s_keys, [F.col(k) == F.col(f"s_{k}") for k in KEY])
     equal = reduce(lambda a, b: a & b, [_same(F.col(c), F.col(f"s_{c}")) for c in CANDLE_COLUMNS])
-    copies = F.coalesce(F.col("_copies"), F.lit(0)).cast("bigint")
     zero = F.lit(0).cast("bigint")
 
     def parts(updated, unchanged, inserted, kept):
         return [updated.alias("u"), unchanged.alias("c"), inserted.alias("i"), kept.alias("k")]
 
+    copies = F.col("_copies").cast("bigint")
+    target_keys = target.where(~_has_null_key()).select(*[F.col(k).alias(f"t_{k}") for k in KEY]).distinct()
+    inserted = s_keys.join(target_keys, [F.col(f"s_{k}") == F.col(f"t_{k}") for k in KEY], "left_anti")
     contributions = joined.select(*parts(
-        F.when(in_target & in_source & ~equal, copies).otherwise(zero),
-        F.when(in_target & in_source & equal, copies).otherwise(zero),
-        F.when(~in_target, F.lit(1)).otherwise(zero).cast("bigint"),
-        F.when(~in_source, copies).otherwise(zero),
+        F.when(~equal, copies).otherwise(zero),
+        F.when(equal, copies).otherwise(zero),
+        zero,
+        -copies,
     )).unionByName(
-        t_versions.where(_has_null_key()).select(*parts(zero, zero, zero, F.col("_copies").cast("bigint")))
+        target.select(*parts(zero, zero, zero, F.lit(1).cast("bigint")))
+    ).unionByName(
+        inserted.select(*parts(zero, zero, F.lit(1).cast("bigint"), zero))
     ).unionByName(
         s.where(s_null_key).select(*parts(zero, zero, F.lit(1).cast("bigint"), zero))
     )

@@ -220,7 +220,11 @@ def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     incoming = latest_version_of(read_batches(spark, folder)).select(
         *KEY, *[F.col(c).alias(f"in_{c}") for c in _COMPARED]
     )
-    stored = read_stored(spark, folder).select(*CANDLE_COLUMNS).distinct()
+    # Only stored rows with an incoming key can differ; cut the stored side
+    # to those keys before folding exact copies.
+    stored = read_stored(spark, folder).select(*CANDLE_COLUMNS).join(
+        incoming.select(*KEY), KEY, "left_semi"
+    ).distinct()
     joined = stored.join(incoming, KEY, "inner")
     changed = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"in_{c}")), F.lit(c)) for c in _COMPARED])
@@ -288,8 +292,12 @@ def apply_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     keep = ["batch_id", "ingested_at"] + [c for c in CANDLE_COLUMNS if c not in KEY]
     winners = M.latest_per_key(kept, ["ingested_at", "batch_id"], keep).select(*CANDLE_COLUMNS)
     # A winner equal to every stored copy of its key changes nothing; leave
-    # its partition alone.
-    stored = table.read().select(*CANDLE_COLUMNS).distinct()
+    # its partition alone. Only the winners' partitions and keys are read.
+    winners = ws.land(winners, "winners")
+    touched = ws.land(M.with_open_date(winners).select(*PARTITION_COLUMNS).distinct(), "winner-partitions")
+    stored = table.touched_target(touched).select(*CANDLE_COLUMNS).join(
+        winners.select(*KEY), KEY, "left_semi"
+    ).distinct()
     same = reduce(lambda a, b: a & b, [F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}")) for c in _COMPARED])
     matches = winners.alias("w").join(stored.alias("s"), KEY, "left").groupBy(*KEY).agg(
         F.bool_and(F.coalesce(same, F.lit(False))).alias("_unchanged")
