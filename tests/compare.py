@@ -1,9 +1,9 @@
 """Compare a Spark DataFrame with a DuckDB query over the same Parquet tables.
 
 Rows are compared as multisets after normalizing values: timestamps become
-epoch microseconds, dates ISO text, floats are rounded to 9 significant
-digits (sums may add in another order), NaN becomes a marker, and lists
-become tuples.
+epoch microseconds, dates ISO text, NaN becomes a marker and lists become
+tuples. Floats must agree within 1e-9 relative, as sums of doubles taken in
+another order may differ in their last bits.
 """
 
 from __future__ import annotations
@@ -37,9 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0 or math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, Decimal):
         return _norm(float(v))
     if isinstance(v, dt.datetime):
@@ -71,6 +69,27 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(_norm(x) for x in r) for r in rows]
 
 
+def _loose_key(row: tuple) -> tuple:
+    return tuple((0, f"{v:.6g}") if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _close_enough(a: list[tuple], b: list[tuple]) -> bool:
+    """Rows equal pairwise, floats within 1e-9 relative: sums of doubles
+    taken in another order may differ in their last bits."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if len(x) != len(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def diff(df: DataFrame, con, sql: str, ignore: tuple[str, ...] = ()) -> str | None:
     """None when equal, else a short description of the difference."""
     s_cols, s_rows = spark_rows(df)
@@ -82,6 +101,8 @@ def diff(df: DataFrame, con, sql: str, ignore: tuple[str, ...] = ()) -> str | No
     d = Counter(tuple(r[i] for i in keep) for r in d_rows)
     if s == d:
         return None
+    if _close_enough(sorted(s.elements(), key=_loose_key), sorted(d.elements(), key=_loose_key)):
+        return None
     only_s = list((s - d).elements())[:3]
     only_d = list((d - s).elements())[:3]
     return f"rows differ: spark {len(s_rows)} duckdb {len(d_rows)}; only spark {only_s}; only duckdb {only_d}"
