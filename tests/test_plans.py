@@ -58,3 +58,20 @@ def test_scan_prunes_partitions_and_upsert_keeps_other_files(spark):
     untouched = {p: m for p, m in before.items() if "open_date=2024-01-01/symbol=BTCUSDT" not in p}
     assert all(after.get(p) == m for p, m in untouched.items())
     assert table.read().where((F.col("symbol") == "BTCUSDT") & (F.col("volume") == 1.0)).count() == 1
+
+
+def test_list_partitions_matches_an_exact_count(spark, data_dir):
+    from candela.functions.times import utc_date
+    from candela.plans.table import list_partitions
+    from candela.sources.tables import read_stored
+
+    folder = f"{data_dir}/sf0.001"
+    got = {(r["open_date"], r["symbol"]): (r["rows"], r["intervals"], r["files"])
+           for r in list_partitions(spark, folder).collect()}
+    exact = read_stored(spark, folder).groupBy(utc_date(F.col("open_time")).alias("d"), "symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("interval").alias("intervals")
+    ).collect()
+    assert set(got) == {(r["d"], r["symbol"]) for r in exact}
+    for r in exact:
+        rows, intervals, files = got[(r["d"], r["symbol"])]
+        assert (rows, intervals) == (r["rows"], r["intervals"]) and files >= 1
