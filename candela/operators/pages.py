@@ -92,13 +92,15 @@ def last_attempts(pages: DataFrame) -> DataFrame:
     fetched_at (ties: highest fetch_id) with every attempt column, plus
     ``attempts``, the number of attempts of that page.
 
-    A grouped max_by, so partial aggregation happens before the shuffle and a
-    page fetched many times costs one row per task, not one per attempt."""
-    cols = [c for c in pages.columns if c not in ("request_id", "page_start_ms")]
-    return pages.groupBy("request_id", "page_start_ms").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_last"),
+    The choice is made on (fetched_at, fetch_id) alone, one small row per
+    attempt; bodies never enter the aggregate. The chosen fetch ids are then
+    joined back to the attempts (one row per page, so Spark broadcasts them
+    when their measured size is small and the bodies are not shuffled)."""
+    chosen = pages.groupBy("request_id", "page_start_ms").agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("_last"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
-    ).select("request_id", "page_start_ms", "_last.*", "attempts")
+    ).select(F.col("_last.fetch_id").alias("fetch_id"), "attempts")
+    return pages.join(chosen, "fetch_id")
 
 
 def fetch_pages(plan: DataFrame, pages: DataFrame) -> DataFrame:
