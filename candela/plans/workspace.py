@@ -18,13 +18,16 @@ log = logging.getLogger(__name__)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a fresh local one only when the
-    session has none (local runs and tests)."""
+    """The session's checkpoint folder; sets a fresh local one only when a
+    local session has none. On a cluster a folder that every machine shares
+    must be set, as executors can't see each other's disks."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candela-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         sc.setCheckpointDir(root)
