@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import exact_dedup, language, quality
+from candela.llm import exact_dedup, language, quality, similarity_join
 from candela.llm.common import documents, id_crc
 
 
@@ -33,3 +33,8 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which row of its group of equal texts stays."""
     found = exact_dedup.find_copies(documents(spark, folder).select("doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, at a Jaccard similarity of 0.75."""
+    return similarity_join.find_similar(documents(spark, folder))
