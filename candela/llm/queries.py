@@ -3,10 +3,12 @@ session and the folder that holds the tables, and returns its full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import exact_dedup, language, quality, similarity_join
+from candela.llm import exact_dedup, language, packing, quality, similarity_join
 from candela.llm.common import documents, id_crc
 
 
@@ -38,3 +40,9 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies, at a Jaccard similarity of 0.75."""
     return similarity_join.find_similar(documents(spark, folder))
+
+
+def pack_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens, packed into sequences of 1,024."""
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(documents(spark, folder), ranks)
