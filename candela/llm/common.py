@@ -117,15 +117,20 @@ def hash_bitmaps(keys: DataFrame, column: str, bits: int) -> DataFrame:
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
 
 
-def keep_possible(df: DataFrame, column: str, keys: DataFrame, key: str, bits: int = 24) -> DataFrame:
-    """The rows of ``df`` whose hash ``column`` may be among ``keys``: all
-    that are, and few others. What is broadcast holds 2 ** bits bits at most."""
+def mark_possible(df: DataFrame, column: str, keys: DataFrame, key: str, name: str, bits: int = 24) -> DataFrame:
+    """``df`` with boolean ``name``: true where the hash ``column`` is among
+    ``keys``, and for few other rows. What is broadcast holds 2 ** bits bits at most."""
     place = F.shiftrightunsigned(F.col(column), 64 - bits) + 1
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.expr("substring(bitmap, cast(_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    byte = F.conv(F.hex(F.expr("substring(_bitmap, cast(_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
     marked = F.expr("shiftright(_byte, cast(_at % 8 as int)) & 1") == 1
-    return df.withColumn("_at", at).withColumn("bucket", F.bitmap_bucket_number(place)).join(
-        F.broadcast(hash_bitmaps(keys, key, bits)), "bucket").withColumn("_byte", byte).where(marked).select(*df.columns)
+    bitmaps = hash_bitmaps(keys, key, bits).select(F.col("bucket").alias("_bucket"), F.col("bitmap").alias("_bitmap"))
+    return df.withColumn("_at", F.bitmap_bit_position(place)).withColumn("_bucket", F.bitmap_bucket_number(place)).join(
+        F.broadcast(bitmaps), "_bucket", "left").withColumn("_byte", byte).withColumn(name, F.coalesce(marked, F.lit(False))).select(*df.columns, name)
+
+
+def keep_possible(df: DataFrame, column: str, keys: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """The rows of ``df`` whose hash ``column`` may be among ``keys``: all that are, and few others."""
+    return mark_possible(df, column, keys, key, "_possible", bits).where("_possible").drop("_possible")
 
 
 class HashFilter:

@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import exact_dedup, language, packing, quality, similarity_join
+from candela.llm import exact_dedup, language, packing, quality, similarity_join, warc
 from candela.llm.common import documents, id_crc
+from candela.plans.workspace import Workspace
 
 
 def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +47,10 @@ def pack_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens, packed into sequences of 1,024."""
     ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packing.pack_documents(documents(spark, folder), ranks)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from the WARC archives that it was written to."""
+    path = Workspace(spark, "archives").path("warc")
+    warc.write_archives(documents(spark, folder, "pages"), path)
+    return warc.read_pages(spark, path)
