@@ -66,14 +66,12 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word (run of bytes other than ASCII white
-    space, A-Z lower-cased), and for each row the index of its first word,
-    with the number of words at the end."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes`` with each word's first and last byte. ``between`` marks the bytes that separate words."""
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    solid = ~_SPACE[data]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    solid = ~between[data]
     edge = np.zeros(n + 1, bool)  # between two bytes of different rows
     edge[offsets] = True
     opens, closes = solid.copy(), solid.copy()
@@ -83,7 +81,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.cumsum(_BYTE_LOWER[data] * _power(_ODD, n))
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix64((sums[ends] - before) * _power(_ODD_INVERSE, n)[starts] + (ends - starts + 1).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word (run of bytes other than ASCII white
+    space, A-Z lower-cased), and for each row the index of its first word,
+    with the number of words at the end."""
+    hashes, _, _, first = word_spans(data, offsets)
+    return hashes, first
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str, buckets: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import exact_dedup, language, packing, quality, similarity_join, warc
+from candela.llm import disclosure, exact_dedup, language, packing, quality, similarity_join, warc
 from candela.llm.common import documents, id_crc
 from candela.plans.workspace import Workspace
 
@@ -54,3 +54,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = Workspace(spark, "archives").path("warc")
     warc.write_archives(documents(spark, folder, "pages"), path)
     return warc.read_pages(spark, path)
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data or words that give it away."""
+    found = disclosure.find_personal_data(documents(spark, folder))
+    base = F.expr(f"filter(spans, s -> s.kind < {disclosure.BASE})")
+    names = F.array(*[F.lit(k.removeprefix("secret_")) for k in disclosure.KINDS])
+    listed = [F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+              for spans in (base, F.col("spans"))]
+    counts = [F.size(F.expr(f"filter(spans, s -> s.kind = {k})")).cast("long").alias(f"n_{disclosure.KINDS[k]}") for k in range(disclosure.BASE)]
+    return found.select("doc_id", *counts, F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans"))
