@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import disclosure, exact_dedup, language, packing, quality, similarity_join, warc
+from candela.llm import disclosure, exact_dedup, fingerprints, language, mixing, packing, quality, similarity_join, token_counts, warc
 from candela.llm.common import documents, id_crc
 from candela.plans.workspace import Workspace
 
@@ -65,3 +65,22 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for spans in (base, F.col("spans"))]
     counts = [F.size(F.expr(f"filter(spans, s -> s.kind = {k})")).cast("long").alias(f"n_{disclosure.KINDS[k]}") for k in range(disclosure.BASE)]
     return found.select("doc_id", *counts, F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how much of it stays when the text's
+    last third is replaced by the next document's beginning."""
+    third = lambda text: F.floor(F.char_length(text) / 3).cast("int")
+    edited = lambda text, following: F.concat(F.substring(text, F.lit(1), F.char_length(text) - third(text)), F.substring(following, F.lit(1), third(text)))
+    return fingerprints.compare_with_next(documents(spark, folder), edited)
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The order in which all documents are read so that sources come in their target weights."""
+    return mixing.mix_sources(documents(spark, folder).select("doc_id", "source"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document."""
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(documents(spark, folder).select("doc_id", "text"), pieces).select("doc_id", "n_words", "n_tokens")
