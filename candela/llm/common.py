@@ -139,6 +139,14 @@ def keep_possible(df: DataFrame, column: str, keys: DataFrame, key: str, bits: i
     return mark_possible(df, column, keys, key, "_possible", bits).where("_possible").drop("_possible")
 
 
+def without(df: DataFrame, column: str, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose ``column`` is in ``dropped`` (one column of
+    that name). Only rows that may be dropped are shuffled; ``df`` is read twice."""
+    keys = dropped.select(F.xxhash64(column).alias("_key"))
+    marked = mark_possible(df.withColumn("_key", F.xxhash64(column)), "_key", keys, "_key", "_maybe").drop("_key")
+    return marked.where("not _maybe").drop("_maybe").union(marked.where("_maybe").drop("_maybe").join(dropped, column, "left_anti").select(*df.columns))
+
+
 class HashFilter:
     """A fixed-size bitmap of 64-bit hashes: everything added is found again,
     and few others are while the bitmap is sparse.

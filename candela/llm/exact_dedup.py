@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.common import keep_possible
+from candela.llm.common import keep_possible, without
 from candela.plans.workspace import Workspace
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -87,4 +87,4 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     work = Workspace(documents.sparkSession, "exact-dedup-rows")
     rows = located(documents, work)
     copies = find_copies(rows.drop("_locator")).where(~F.col("kept")).select("_locator")
-    return rows.join(copies, "_locator", "left_anti").select(*documents.columns)
+    return without(rows, "_locator", work.land(copies, "copies")).select(*documents.columns)

@@ -9,6 +9,8 @@ column expressions: a text never leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +24,27 @@ def _with(value: Column, body) -> Column:
 
 def anchors(text: Column) -> Column:
     """The text's anchors as 32-bit hashes in text order. Words end at white
-    space, or after 16 characters without any. A text without an anchor (such as
-    one with fewer words) has one for the whole of it, and a text without words none."""
+    space and, in a text of very long ones, also after 16 characters. A text without an anchor
+    (such as one with fewer words) has one for the whole of it, and an empty text none."""
     last = WORDS - 2  # the last pair of a run, counted from its first
 
-    def chosen(pairs: Column) -> Column:
-        inner = lambda i: F.array_min(F.slice(pairs, i + 2, last - 1))
-        edge = lambda i: F.least(F.get(pairs, i), F.get(pairs, i + last)) <= inner(i)
-        starts = F.filter(F.sequence(F.lit(0), F.size(pairs) - last - 1), edge)
-        return F.when(F.size(pairs) > last, F.transform(starts, lambda i: F.hash(
-            F.get(pairs, i), F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + last)))).otherwise(F.array().cast("array<int>"))
+    def pick(pairs: Column) -> Column:
+        # comparisons with single elements stop at the first that fails, so most positions cost one or two
+        def smallest(value: Column, i: Column, others: range) -> Column:
+            return reduce(lambda a, b: a & b, [value < F.get(pairs, i + k) for k in others])
+
+        return F.array_compact(F.transform(pairs, lambda pair, i: F.when(
+            smallest(pair, i, range(1, last + 1)) | smallest(F.get(pairs, i + last), i, range(last)),
+            F.hash(pair, F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + last)))))
 
     def of(words: Column) -> Column:
-        pairs = F.when(F.size(words) > 1, F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(
-            F.get(words, i), F.get(words, i + 1)))).otherwise(F.array().cast("array<bigint>"))
-        whole = F.when(F.size(words) > 0, F.array(F.hash(words))).otherwise(F.array().cast("array<int>"))
-        return _with(_with(pairs, chosen), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+        pairs = F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1)))
+        whole = F.when(F.char_length(text) > 0, F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
+        return _with(_with(pairs, pick), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    return _with(F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0)), lambda word: F.xxhash64(word)), of)
+    words = _with(F.split(text, r"\s+"), lambda words: F.when(
+        F.char_length(text) > 40 * F.size(words), F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0))).otherwise(words))
+    return _with(words, of)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.common import keep_possible, mix64, text_slices, word_hashes
+from candela.llm.common import keep_possible, mix64, text_slices, without, word_hashes
 from candela.plans.workspace import Workspace
 
 WORDS = 5
@@ -275,3 +275,10 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
 
     classes = rows.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
+
+
+def drop_similar(documents: DataFrame, **options) -> DataFrame:
+    """``documents`` with one document of each class of similar ones, that with
+    the smallest doc_id; all columns stay, and so does every row without an id."""
+    found = find_similar(documents, **options).where("component_id <> doc_id").select("doc_id").distinct()
+    return without(documents, "doc_id", Workspace(documents.sparkSession, "similar-rows").land(found, "dropped"))
