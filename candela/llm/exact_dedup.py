@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from candela.llm.common import keep_possible, without
 from candela.plans.workspace import Workspace
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without fallocate, which reserves 4 MB for each partition's state, however small.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LOCATOR = "concat(_metadata.file_path, '#', _metadata.row_index)"
 
 
@@ -38,8 +41,9 @@ def located(documents: DataFrame, work: Workspace) -> DataFrame:
 def _stored(arrivals: DataFrame, folder: str, work: Workspace, files_per_batch: int) -> DataFrame:
     """Runs the stream over the arrival files and returns the state it leaves: one row for each digest."""
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen = spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder).groupBy(
             "text_sha256").agg(F.max(F.struct("doc_id", "_locator")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
@@ -47,7 +51,8 @@ def _stored(arrivals: DataFrame, folder: str, work: Workspace, files_per_batch:
             "checkpointLocation", work.path("state")).trigger(availableNow=True).start()
         stream.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(work.path("state"))
     keep, size = state.schema["value"].dataType.names
     return state.select("key.text_sha256", F.col(f"value.{keep}").alias("keep"), F.col(f"value.{size}").alias("group_size"))
