@@ -76,8 +76,15 @@ def _repeated(documents: DataFrame, gather: int = 1 << 21) -> DataFrame:
     return documents.select("text").mapInArrow(run, "shingle long, n long")
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits, one set for each shingle's hash. Two sets differ in at least as many shingles as their bits."""
+    bits = np.zeros(1024, np.uint8)
+    bits[shingles & np.uint64(1023)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, same_as, regions): ``same_as`` is a document of the
+    """(doc_id, n_shingles, same_as, regions, sketch): ``same_as`` is a document of the
     same task with the same shingles, which alone holds their regions.
     ``frequent``: shingles to put last, the most frequent at the end."""
     order = np.argsort(frequent)
@@ -87,13 +94,14 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
         seen: dict[bytes, int] = {}
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            sizes, same, regions = [], [], []
+            sizes, same, regions, sketches = [], [], [], []
             for row, shingles in shingle_sets(batch.column("text")):
                 n = len(shingles)
                 key = n.to_bytes(8, "little") + mix64(shingles).sum().tobytes() + (mix64(shingles ^ _ORDER[0])).sum().tobytes()
                 of = seen.setdefault(key, ids[row]) if n and ids[row] is not None else ids[row]
                 sizes.append(n)
                 same.append(of)
+                sketches.append(_sketch(shingles))
                 if not n or ids[row] is None or of != ids[row]:
                     regions.append(np.zeros(0, np.int64))
                     continue
@@ -108,10 +116,11 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
             lengths = np.cumsum([0, *map(len, regions)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(same, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([*regions, np.zeros(0, np.int64)])))],
-                names=["doc_id", "n_shingles", "same_as", "regions"])
+                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([*regions, np.zeros(0, np.int64)]))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * 16, pa.int32()), pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)])))],
+                names=["doc_id", "n_shingles", "same_as", "regions", "sketch"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles int, same_as long, regions array<long>")
+    return documents.mapInArrow(run, "doc_id long, n_shingles int, same_as long, regions array<long>, sketch array<long>")
 
 
 def _sets(documents: DataFrame) -> DataFrame:
@@ -216,21 +225,30 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     members = members.join(marked.groupBy("m1", "m2", "m3").agg(F.min("region").alias("region")).select("region"), "region")
     members = work.land(members, "members")
 
-    involved = members.select(F.xxhash64("node").alias("hash"))
-    needed = keep_possible(texts.withColumn("hash", F.xxhash64("doc_id")), "hash", involved, "hash").drop("hash")
-    sets = work.land(_sets(needed), "sets")
+    brief = work.land(rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n_shingles", "sketch"), "brief")
+
+    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
+        """The shingles of the documents in ``nodes`` (and a few others)."""
+        keys = nodes.select(F.xxhash64("node").alias("hash"))
+        return work.land(_sets(keep_possible(texts.withColumn("hash", F.xxhash64("doc_id")), "hash", keys, "hash").drop("hash")), name)
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
+        """(node, pivot) of the ``pairs`` that are linked. Sets are fetched only where the sketches leave that open."""
+        a, b = (brief.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"{k}_n"), F.col("sketch").alias(f"{k}_sketch")) for k in ("node", "pivot"))
+        apart = F.aggregate(F.zip_with("node_sketch", "pivot_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+        open_ = (100 + percent) * apart <= (100 - percent) * (F.col("node_n") + F.col("pivot_n"))
+        pairs = work.land(pairs.join(a, "node").join(b, "pivot").where(open_).select("node", "pivot").distinct(), f"{name}-pairs")
+        sets = sets_of(pairs.select("node").union(pairs.select("pivot")), f"{name}-sets")
         met = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
         union = F.size("shingles") + F.size("pivot_shingles") - met
         return work.land(pairs.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node").join(
-            sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot").select(
-            "node", "pivot", (100 * met >= percent * union).alias("linked")), name)
+            sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot").where(
+            100 * met >= percent * union).select("node", "pivot"), name)
 
-    def joined(labels: DataFrame, compared: DataFrame, name: str) -> DataFrame:
-        """The classes after those that a link joins have become one."""
+    def joined(labels: DataFrame, found: DataFrame, name: str) -> DataFrame:
+        """The classes after those that a link (node, pivot) joins have become one."""
         a, b = (labels.select(F.col("node").alias(k), F.col("label").alias(f"{k}_label")) for k in ("node", "pivot"))
-        links = compared.where("linked").join(a, "node", "left").join(b, "pivot", "left").select(
+        links = found.join(a, "node", "left").join(b, "pivot", "left").select(
             F.coalesce("node_label", "node").alias("a"), F.coalesce("pivot_label", "pivot").alias("b"))
         merged = connect(links, work, f"links-{name}").select(F.col("node").alias("label"), F.col("label").alias("new"))
         every = labels.join(merged, "label", "left").select("node", F.coalesce("new", "label").alias("label")).unionByName(
@@ -241,8 +259,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
 
     # first, each document meets one pivot, its home: the least among its regions' least members
     home = members.join(members.groupBy("region").agg(F.min("node").alias("pivot")), "region").groupBy("node").agg(F.min("pivot").alias("pivot"))
-    compared = compare(home.where("node <> pivot"), "home")
-    labels = joined(labels, compared, "home")
+    labels = joined(labels, compare(home.where("node <> pivot"), "home"), "home")
     members = members.join(home.withColumnRenamed("pivot", "home"), "node")
 
     # regions that still have members of different classes; in small ones these members are compared pair by pair
@@ -254,7 +271,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     pivot = few.select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "low", "high")])
     alike = (percent * F.col("low") <= 100 * F.col("pivot_high")) & (percent * F.col("pivot_low") <= 100 * F.col("high"))
     pairs = few.join(pivot, "region").where((F.col("node") > F.col("pivot_node")) & (F.col("label") != F.col("pivot_label")) & alike)
-    found = compare(pairs.select("node", F.col("pivot_node").alias("pivot")).distinct(), "pairs").where("linked").select("node", "pivot", "linked")
+    found = compare(pairs.select("node", F.col("pivot_node").alias("pivot")).distinct(), "near")
 
     # in the others they meet in blocks of the same home
     now = now.where(F.col("members") > small)
@@ -269,9 +286,10 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     other = held.select("region", F.col("block").alias("block_b"), F.col("own").alias("own_b"))
     meets = held.join(other, "region").where((F.col("block") <= F.col("block_b")) & ~F.coalesce(F.col("own") == F.col("own_b"), F.lit(False)))
     meets = meets.select(F.xxhash64("block", "block_b").alias("meeting"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")).distinct()
+    sets = sets_of(placed, "block-sets")
     together = meets.join(placed.join(sets.withColumnRenamed("doc_id", "node"), "node").select("block", "label", "shingles"), "block")
     links = work.land(_linked_classes(together, percent), "linked-classes")
-    labels = joined(labels, links.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.lit(True).alias("linked")).union(found), "all")
+    labels = joined(labels, links.select(F.col("a").alias("node"), F.col("b").alias("pivot")).union(found), "all")
 
     classes = rows.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
