@@ -74,15 +74,19 @@ def apply_write_log(target: DataFrame, log: DataFrame, seq: str = "seq", mode: s
     annotated = keyed.select(
         "*",
         F.max(F.when(is_upsert, F.col("_seq"))).over(by_key).alias("_last_upsert"),
+        F.min(F.when(is_upsert, F.col("_seq"))).over(by_key).alias("_first_upsert"),
+        F.min(F.when(is_append, F.col("_seq"))).over(by_key).alias("_first_append"),
         F.count_if(F.col("_mode") == _BASE).over(by_key).alias("_stored"),
         F.coalesce(F.sum(is_append.cast("int")).over(running), F.lit(0)).alias("_appends_before"),
     )
     no_upsert = F.col("_last_upsert").isNull()
     at_last_upsert = is_upsert & (F.col("_seq") == F.col("_last_upsert"))
     after_last_upsert = is_append & (F.col("_seq") > F.col("_last_upsert"))
+    # an upsert of a key that has no row yet adds one, which later upserts replace like any other copy
+    inserted = (F.col("_stored") == 0) & F.coalesce(F.col("_first_upsert") < F.col("_first_append"), F.lit(True))
     copies = (
         F.when(no_upsert | after_last_upsert, F.lit(1))
-        .when(at_last_upsert, F.greatest(F.col("_stored") + F.col("_appends_before"), F.lit(1)))
+        .when(at_last_upsert, F.col("_stored") + F.col("_appends_before") + inserted.cast("int"))
         .otherwise(F.lit(0))
     )
     survivors = annotated.withColumn("_copies", copies).where(F.col("_copies") > 0)

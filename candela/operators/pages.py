@@ -40,20 +40,25 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 _INT32_MIN = -(2**31)
 _INT32_MAX = 2**31 - 1
+# Epoch milliseconds of the years 1 to 9999, which Spark's timestamps hold.
+_FIRST_MS, _LAST_MS = -62135596800000, 253402300799999
+_JSON_SPACE = " \t\r\n"
 
 
 def body_elements(body: Column) -> Column:
     """The elements of a JSON array body as raw text, or null when the body
     is not a JSON array (unparsable, truncated, an object or a scalar).
     White space around the JSON is allowed; trailing text is not."""
-    trimmed = F.trim(body)
+    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
     parsed = F.from_json(body, "array<string>")
+    # A string that holds array text would look like an array once unquoted; such rare bodies keep their quotes.
+    quoted = F.transform(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"), lambda element: F.to_json(element))
     looks_like_array = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(looks_like_array, parsed)
+    return F.when(looks_like_array, F.when(body.rlike(r'"\s*\['), quoted).otherwise(parsed))
 
 
 def is_json_array(body: Column) -> Column:
-    trimmed = F.trim(body)
+    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
     return F.coalesce(
         trimmed.startswith("[") & trimmed.endswith("]") & F.json_array_length(body).isNotNull(),
         F.lit(False),
@@ -146,7 +151,10 @@ def element_reason(values: Column) -> Column:
         not_number = not_number | F.coalesce(~v.rlike(pattern), F.lit(True))
         if name not in _WHOLE_POSITIONS:
             # Amounts must also stay finite as doubles.
-            not_number = not_number | F.coalesce(F.isnan((v).try_cast("double")), F.lit(False))
+            not_number = not_number | ~F.coalesce(F.abs(v.try_cast("double")) < float("inf"), F.lit(False))
+        elif name != "number_of_trades":
+            # Times must be instants that a timestamp can hold.
+            not_number = not_number | ~F.coalesce(v.try_cast("decimal(38,0)").between(_FIRST_MS, _LAST_MS), F.lit(False))
     trades = (_value(values, 8)).try_cast("decimal(38,0)")
     out_of_range = F.coalesce(~trades.between(_INT32_MIN, _INT32_MAX), F.lit(True))
     return (
@@ -163,9 +171,12 @@ def _typed_candle(values: Column) -> list[Column]:
     def whole(i: int) -> Column:
         return (_value(values, i)).try_cast("decimal(38,0)").try_cast("bigint")
 
+    def instant(i: int) -> Column:
+        return F.timestamp_millis(F.when(whole(i).between(_FIRST_MS, _LAST_MS), whole(i)))
+
     return [
-        F.timestamp_millis(whole(0)).alias("open_time"),
-        F.timestamp_millis(whole(6)).alias("close_time"),
+        instant(0).alias("open_time"),
+        instant(6).alias("close_time"),
         F.col("symbol"),
         F.col("interval"),
         amount(1).alias("open"),

@@ -114,11 +114,11 @@ def _violation_columns() -> list[Column]:
 
 def _message(ordinal: int, violations: Column) -> Column:
     texts = {
-        1: "%d null values in critical columns",
-        2: "%d rows violate OHLC consistency (high >= open/close/low, low <= open/close)",
-        3: "%d rows have open_time >= close_time (timestamps out of order)",
-        4: "%d rows have negative volume",
-        5: "%d duplicate rows on (symbol, interval, open_time)",
+        1: "%d required values are null",
+        2: "%d candles have OHLC prices outside their own high and low",
+        3: "%d candles have a closing timestamp that is not after the opening one",
+        4: "%d candles have a volume below zero",
+        5: "%d surplus candles duplicate a series and opening time",
     }
     return F.when(violations > 0, F.format_string(texts[ordinal], violations))
 

@@ -44,15 +44,15 @@ totals AS (
 ),
 report AS (
     SELECT grp, 1 AS ordinal, 'no_nulls_in_critical_columns' AS check_name, v1 AS violations,
-        CASE WHEN v1 > 0 THEN printf('%d null values in critical columns', v1) END AS message FROM totals
+        CASE WHEN v1 > 0 THEN printf('%d required values are null', v1) END AS message FROM totals
     UNION ALL SELECT grp, 2, 'ohlc_consistency', v2,
-        CASE WHEN v2 > 0 THEN printf('%d rows violate OHLC consistency (high >= open/close/low, low <= open/close)', v2) END FROM totals
+        CASE WHEN v2 > 0 THEN printf('%d candles have OHLC prices outside their own high and low', v2) END FROM totals
     UNION ALL SELECT grp, 3, 'timestamps_ordered', v3,
-        CASE WHEN v3 > 0 THEN printf('%d rows have open_time >= close_time (timestamps out of order)', v3) END FROM totals
+        CASE WHEN v3 > 0 THEN printf('%d candles have a closing timestamp that is not after the opening one', v3) END FROM totals
     UNION ALL SELECT grp, 4, 'non_negative_volume', v4,
-        CASE WHEN v4 > 0 THEN printf('%d rows have negative volume', v4) END FROM totals
+        CASE WHEN v4 > 0 THEN printf('%d candles have a volume below zero', v4) END FROM totals
     UNION ALL SELECT grp, 5, 'no_duplicate_keys', v5,
-        CASE WHEN v5 > 0 THEN printf('%d duplicate rows on (symbol, interval, open_time)', v5) END FROM totals
+        CASE WHEN v5 > 0 THEN printf('%d surplus candles duplicate a series and opening time', v5) END FROM totals
 ),
 verdict AS (
     SELECT grp, total_rows, clean_keys,

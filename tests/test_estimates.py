@@ -10,7 +10,7 @@ from candela.functions.times import utc_date
 from candela.operators import anomalies as A
 from candela.plans import analytics
 from candela.sources.tables import read_batches, read_stored
-from fixtures import ROW_1, candles, ts
+from fixtures import candle, candles
 
 
 def test_distinct_open_times_within_five_percent(spark, data_dir):
@@ -62,8 +62,7 @@ def test_anomaly_scores_find_planted_moves(spark):
     for i in range(400):
         o = price
         c = o * math.exp(rnd.gauss(0, 0.001))
-        row = dict(ROW_1, open_time=ts(1704067200000 + i * 60000), close_time=ts(1704067259999 + i * 60000),
-                   open=o, close=c, high=max(o, c) * 1.0005, low=min(o, c) * 0.9995,
+        row = candle(i, open=o, close=c, high=max(o, c) * 1.0005, low=min(o, c) * 0.9995,
                    volume=1000 * math.exp(rnd.gauss(0, 0.1)))
         price = c
         (history if i < 300 else incoming).append(row)

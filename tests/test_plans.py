@@ -12,7 +12,7 @@ from candela.operators import quality as Q
 from candela.plans.workspace import Workspace
 from candela.sinks.table import CandleTable
 from candela.sources.tables import read_batches, read_pages
-from fixtures import ROW_1, ROW_2, candles, ts
+from fixtures import candle, candles
 
 
 def _plan(df) -> str:
@@ -43,21 +43,21 @@ def _files(root: str) -> dict[str, float]:
 def test_scan_prunes_partitions_and_upsert_keeps_other_files(spark):
     ws = Workspace(spark, "plans")
     table = CandleTable(spark, ws.path("table"))
-    day2 = dict(ROW_2, open_time=ts(1704153600000), close_time=ts(1704153659999))
-    table.append(candles(spark, ROW_1, day2, dict(ROW_1, symbol="ETHUSDT")))
+    day2 = candle(24 * 60)
+    table.append(candles(spark, candle(), day2, candle(symbol="OTHERCOIN")))
 
-    scan = table.scan(symbols=["BTCUSDT"], start=dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
+    scan = table.scan(symbols=["NOVACOIN"], start=dt.datetime(2024, 9, 4, tzinfo=dt.timezone.utc))
     plan = _plan(scan)
     assert "PartitionFilters: [" in plan and "symbol" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert scan.count() == 1
 
     root = ws.path("table").replace("file:", "")
     before = _files(root)
-    table.upsert(candles(spark, dict(ROW_1, volume=1.0)), ws)
+    table.upsert(candles(spark, candle(volume=1.0)), ws)
     after = _files(root)
-    untouched = {p: m for p, m in before.items() if "open_date=2024-01-01/symbol=BTCUSDT" not in p}
+    untouched = {p: m for p, m in before.items() if "open_date=2024-09-03/symbol=NOVACOIN" not in p}
     assert all(after.get(p) == m for p, m in untouched.items())
-    assert table.read().where((F.col("symbol") == "BTCUSDT") & (F.col("volume") == 1.0)).count() == 1
+    assert table.read().where((F.col("symbol") == "NOVACOIN") & (F.col("volume") == 1.0)).count() == 1
 
 
 def test_list_partitions_matches_an_exact_count(spark, data_dir):

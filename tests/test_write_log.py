@@ -7,12 +7,11 @@ import pytest
 
 from candela.operators.merge import apply_write_log
 from candela.schema import CANDLE_COLUMNS
-from fixtures import ROW_1, candles, ts
+from fixtures import candle, candles
 
 
 def _row(minute: int, volume: float) -> dict:
-    base = 1704067200000 + minute * 60000
-    return dict(ROW_1, open_time=ts(base), close_time=ts(base + 59999), volume=volume)
+    return candle(minute, volume=volume)
 
 
 def _norm(values) -> tuple:
@@ -47,9 +46,9 @@ def test_matches_sequential_application(spark, seed):
     log_rows = []
     for seq, (mode, rows) in enumerate(steps):
         log_rows += [tuple(r[c] for c in CANDLE_COLUMNS) + (seq, mode) for r in rows]
-    schema = candles(spark, ROW_1).schema.add("seq", "integer").add("mode", "string")
+    schema = candles(spark, candle()).schema.add("seq", "integer").add("mode", "string")
     log = spark.createDataFrame(log_rows, schema)
-    target_df = candles(spark, *target) if target else candles(spark, ROW_1).limit(0)
+    target_df = candles(spark, *target) if target else candles(spark, candle()).limit(0)
     got = Counter(_norm(r[c] for c in CANDLE_COLUMNS) for r in apply_write_log(target_df, log).collect())
     assert got == _sequential(target, steps)
 
@@ -57,8 +56,15 @@ def test_matches_sequential_application(spark, seed):
 def test_upsert_is_idempotent(spark):
     target = candles(spark, _row(0, 1.0), _row(0, 1.0), _row(1, 2.0))
     source = [tuple(r[c] for c in CANDLE_COLUMNS) for r in (_row(0, 5.0), _row(3, 7.0))]
-    schema = candles(spark, ROW_1).schema.add("seq", "integer").add("mode", "string")
+    schema = candles(spark, candle()).schema.add("seq", "integer").add("mode", "string")
     log = spark.createDataFrame([s + (0, "upsert") for s in source], schema)
     once = apply_write_log(target, log)
     twice = apply_write_log(once, log)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_upserts_keep_the_copy_appended_between_them(spark):
+    steps = [("upsert", [_row(0, 1.0)]), ("append", [_row(0, 2.0)]), ("upsert", [_row(0, 3.0)])]
+    rows = [tuple(r[c] for c in CANDLE_COLUMNS) + (seq, mode) for seq, (mode, (r,)) in enumerate(steps)]
+    log = spark.createDataFrame(rows, candles(spark, candle()).schema.add("seq", "integer").add("mode", "string"))
+    assert [r["volume"] for r in apply_write_log(candles(spark, candle()).limit(0), log).collect()] == [3.0, 3.0]
