@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "term", "secret_term")
 BASE = 4
 LOCAL_PART = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(48, 58)])) + "._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
+DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPANS = "array<struct<start: long, kind: int, end: long, value: string>>"
@@ -170,13 +170,13 @@ def sanitise(documents: DataFrame, **options) -> DataFrame:
     generalised terms by their kind in brackets, terms that always come with a
     protected value by nothing. All columns and rows stay."""
     found = find_personal_data(documents, **options).dropDuplicates(["doc_id", "text_hash"]).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "spans")
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("spans").alias("_spans"))
     rows = documents.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left")
     names = F.array(*[F.lit("" if k == "secret_term" else f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit(1).cast("long").alias("at"), F.lit("").alias("text"))
     # spans of different kinds may overlap: what an earlier one covers isn't repeated
-    clean = F.aggregate("spans", start, lambda done, s: F.when(s["start"] + 1 < done["at"], done).otherwise(F.struct(
+    clean = F.aggregate("_spans", start, lambda done, s: F.when(s["start"] + 1 < done["at"], done).otherwise(F.struct(
         (s["end"] + 1).alias("at"), F.concat(done["text"], F.substring("text", done["at"].cast("int"), (s["start"] + 1 - done["at"]).cast("int")),
                                              F.element_at(names, s["kind"] + 1)).alias("text"))))
     return joined.withColumn("_clean", clean).withColumn("text", F.concat("_clean.text", F.expr("substring(text, cast(_clean.at as int))"))).select(*documents.columns)
