@@ -37,7 +37,8 @@ def epoch_ms_to_timestamp(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Convert integer epoch-millisecond columns to UTC timestamps.
 
     ``columns`` maps each source column to its output name. A column that
-    is already a timestamp passes through unchanged; nulls stay null.
+    is already a timestamp passes through unchanged, one without a time zone
+    is taken as UTC; nulls stay null.
     """
     types = dict(df.dtypes)
     out = df
@@ -45,7 +46,8 @@ def epoch_ms_to_timestamp(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         if isinstance(df.schema[source].dataType, T.TimestampType):
             value = F.col(source)
         elif types[source] in ("timestamp_ntz",):
-            value = F.col(source).cast("timestamp")
+            c = F.col(source)
+            value = F.make_timestamp(F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c), F.lit("UTC"))
         else:
             value = F.timestamp_millis(F.col(source).cast("bigint"))
         out = out.withColumn(target, value)

@@ -218,29 +218,30 @@ def gate_or_raise(candles: DataFrame) -> DataFrame:
 
 def check_nulls(candles: DataFrame) -> DataFrame:
     """One row per critical column with its null count (NaN is not null)."""
-    totals = check_totals(candles)
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("null_count")) for c in CRITICAL_COLUMNS]
+    totals = candles.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in CRITICAL_COLUMNS])
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in CRITICAL_COLUMNS]
     return totals.select(F.inline(F.array(*pairs)))
 
 
-def _single_check(candles: DataFrame, ordinal: int) -> DataFrame:
-    return quality_report(candles).where(F.col("ordinal") == ordinal).select("check_name", "violations")
+def _row_check(candles: DataFrame, name: str, violation: Column) -> DataFrame:
+    """One count over all rows; each task sends one row, and keys aren't shuffled."""
+    return candles.agg(F.count_if(violation).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
 
 def check_ohlc(candles: DataFrame) -> DataFrame:
-    return _single_check(candles, 2)
+    return _row_check(candles, "ohlc_consistency", ohlc_violation())
 
 
 def check_time_order(candles: DataFrame) -> DataFrame:
-    return _single_check(candles, 3)
+    return _row_check(candles, "timestamps_ordered", time_violation())
 
 
 def check_volume(candles: DataFrame) -> DataFrame:
-    return _single_check(candles, 4)
+    return _row_check(candles, "non_negative_volume", volume_violation())
 
 
 def check_duplicates(candles: DataFrame) -> DataFrame:
-    return _single_check(candles, 5)
+    return quality_report(candles).where(F.col("ordinal") == 5).select("check_name", "violations")
 
 
 def quality_report_by_series(candles: DataFrame) -> DataFrame:

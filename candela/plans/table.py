@@ -27,7 +27,7 @@ from candela.schema import (
     TABLE_COLUMNS,
     UPSERT,
 )
-from candela.sinks.table import CandleTable
+from candela.sinks.table import CandleTable, select_candles, summarize_partitions
 from candela.sources.tables import read_batches, read_stored
 
 # The symbol that carries the most candles in the landing data; scans read it
@@ -126,22 +126,20 @@ def scan_candles(
     start: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
     end: dt.datetime = dt.datetime(2025, 3, 31, 23, 59, 59, 999000, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
-    """Stored candles of chosen symbols within [start, end], reading only the
-    partitions that can match. By default the hot symbol and the
+    """Stored candles of chosen symbols within [start, end]; symbols and times
+    are filtered where the files are read. By default the hot symbol and the
     alphabetically first other stored symbol."""
-    ws = Workspace(spark, "scan_candles")
-    table = seed_table(spark, folder, ws)
+    stored = read_stored(spark, folder)
     if symbols is None:
-        other = table.read().where(F.col("symbol") != HOT_SYMBOL).agg(F.min("symbol")).first()[0]
+        other = stored.where(F.col("symbol") != HOT_SYMBOL).agg(F.min("symbol")).first()[0]
         symbols = [HOT_SYMBOL] + ([other] if other is not None else [])
-    return table.scan(symbols=symbols, start=start, end=end)
+    return select_candles(M.with_open_date(stored), symbols=symbols, start=start, end=end)
 
 
 def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The (open_date, symbol) partitions of the candle table with row,
+    """The (open_date, symbol) partitions of the stored candles with row,
     interval and file counts."""
-    ws = Workspace(spark, "list_partitions")
-    return seed_table(spark, folder, ws).list_partitions()
+    return summarize_partitions(M.with_open_date(read_stored(spark, folder)))
 
 
 def passing_source(batches: DataFrame) -> DataFrame:
@@ -211,6 +209,25 @@ def latest_version_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return latest_version_of(read_batches(spark, folder))
 
 
+def candle_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version that a candle has had and when it held, so that the table
+    can be read as it stood at any moment: ``valid_from <= moment < valid_to``,
+    where null means from the start or until now. The stored row comes first,
+    then the rows of passing batches as they arrived; a repeat of the version
+    just before it is left out. Written as the run's ``history`` table."""
+    stored = M.latest_per_key(read_stored(spark, folder), ["volume"], [c for c in CANDLE_COLUMNS if c not in KEY])
+    arrived = Q.passing_rows(read_batches(spark, folder)).withColumnRenamed("ingested_at", "valid_from")
+    held = arrived.select("valid_from", "batch_id", *CANDLE_COLUMNS).unionByName(
+        stored.drop("versions"), allowMissingColumns=True).where(F.col("interval").isNotNull())
+    in_order = Window.partitionBy(*KEY).orderBy(F.col("valid_from").asc_nulls_first(), "batch_id")
+    content = F.struct(*CANDLE_COLUMNS)
+    changed = held.withColumn("_repeat", content.eqNullSafe(F.lag(content).over(in_order))).where("not _repeat")
+    history = changed.select(
+        F.row_number().over(in_order).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"), *CANDLE_COLUMNS)
+    return Workspace(spark, "candle_version_history").land(history, "history")
+
+
 _COMPARED = [c for c in CANDLE_COLUMNS if c not in KEY]
 
 
