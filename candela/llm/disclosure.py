@@ -6,7 +6,8 @@ person, so the corpus is asked: how much does a term tell about a protected
 value? That is their pointwise mutual information, from the numbers of documents
 that hold either and both. A term that yields at least a given share of all
 information about the value is generalised, or removed if it always
-comes with the value.
+comes with the value. Every value is assessed, also one that a single text holds;
+few observations count for less, as the numbers are smoothed towards chance.
 """
 
 from __future__ import annotations
@@ -125,35 +126,38 @@ def _documents_with(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     return texts.select("text").mapInArrow(run, "term long, n long")
 
 
-def find_personal_data(documents: DataFrame, share: float = 0.9, support: int = 5) -> DataFrame:
+def find_personal_data(documents: DataFrame, share: float = 0.9, prior: float = 1.0) -> DataFrame:
     """(doc_id, text_hash, spans) of every document; spans hold start, kind (a
     position in ``KINDS``), end and value, sorted by start and kind.
 
     A term is listed in documents with a protected value of which it yields at
-    least ``share`` of all information (``secret_term``: all of it), if at least
-    ``support`` different texts hold both. Terms inside a listed address or
+    least ``share`` of all information (``secret_term``: it never comes without
+    the value). How often the value comes with the term is smoothed by ``prior``
+    more texts that hold the term and have the value as often as any text, so a
+    term seen once tells less than one seen often. Terms inside a listed address or
     number aren't listed again. A null text counts as empty; repeated rows
     each get their spans.
     """
     work = Workspace(documents.sparkSession, "personal-data")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     base = work.land(_base_spans(texts), "base")
-    values = base.select("doc_id", "text_hash", F.explode("spans").alias("span")).select(
-        "doc_id", "text_hash", F.xxhash64("span.kind", "span.value").alias("value")).distinct()
-    known = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"), F.count_distinct("text_hash").alias("texts")).where(F.col("texts") >= support)
-    protected = work.land(values.join(known, "value").drop("texts"), "protected")
+    held_values = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))
+    values = base.select("doc_id", "text_hash", F.explode(held_values).alias("value")).groupBy("doc_id", "text_hash", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # values of the same documents have the same telling terms, so they are assessed as one
+    known = values.groupBy("value").agg(F.sum("rows").alias("with_value"), F.bit_xor(F.xxhash64("doc_id", "text_hash")).alias("among"))
+    protected = work.land(values.join(known, "value").select("doc_id", "text_hash", "rows", "with_value", F.col("among").alias("value")).distinct(), "protected")
     total = base.count()
 
     held = keep_possible(texts.withColumn("_hash", F.xxhash64("doc_id", "text_hash")), "_hash",
                          protected.select(F.xxhash64("doc_id", "text_hash").alias("_hash")), "_hash").drop("_hash")
     places = work.land(_terms(held), "terms")
     both = places.select("doc_id", "text_hash", "term").distinct().join(protected, ["doc_id", "text_hash"]).groupBy("value", "term").agg(
-        F.count(F.lit(1)).alias("with_both"), F.first("with_value").alias("with_value"), F.count_distinct("text_hash").alias("texts"))
-    both = work.land(both.where(F.col("texts") >= support), "both")
-    often = _documents_with(texts, HashFilter(both, "term")).groupBy("term").agg(F.sum("n").alias("with_term"))
-    information = F.log2(F.lit(float(total)) / F.col("with_value"))
-    told = F.log2(F.lit(float(total)) * F.col("with_both") / (F.col("with_term") * F.col("with_value")))
-    telling = both.join(often, "term").where((information > 0) & (told >= share * information)).select(
+        F.sum("rows").alias("with_both"), F.first("with_value").alias("with_value"), F.count_distinct("text_hash").alias("texts"))
+    often = _documents_with(texts, HashFilter(places, "term")).groupBy("term").agg(F.sum("n").alias("with_term"))
+    chance = F.col("with_value") / F.lit(float(total))
+    added = F.lit(prior) * F.col("with_both") / F.col("texts")  # copies of a text are no further evidence
+    told = F.log2((F.col("with_both") + added * chance) / (F.col("with_term") + added) / chance)
+    telling = both.join(often, "term").where((chance < 1) & (told >= -share * F.log2(chance))).select(
         "value", "term", F.when(F.col("with_both") >= F.col("with_term"), 5).otherwise(4).alias("kind"))
     kinds = protected.join(telling, "value").groupBy("doc_id", "text_hash", "term").agg(F.max("kind").alias("kind"))
     terms = places.distinct().join(kinds, ["doc_id", "text_hash", "term"]).groupBy("doc_id", "text_hash").agg(F.collect_list(

@@ -68,3 +68,15 @@ def test_terms_that_give_a_person_away_are_found_and_removed(spark):
     assert clean.columns == docs.columns and clean.count() == len(rows) and len(texts) == 9
     assert all("[EMAIL]" in t and "beekeeper" not in t and "number" in t for t in texts)
     assert disclosure.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_terms_of_a_person_named_in_one_text_are_found(spark):
+    common = [(i, f"note about the harbour and the weather {i % 50}", None) for i in range(3000)]
+    named = [(5000, "note about the falconer ann@reed.example and bob@reed.example 7", None),
+             (5001, "the lighthouse of zoe@reed.example", None), (5002, "a lighthouse and zoe@reed.example", None)]
+    docs = spark.createDataFrame(common + named, "doc_id long, text string, spans int")
+    texts = {i: t for i, t, _ in named}
+    found = {r["doc_id"]: {texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] >= disclosure.BASE}
+             for r in disclosure.find_personal_data(docs).where("doc_id >= 5000").collect()}
+    assert found[5000] == {"falconer"}
+    assert "lighthouse" in found[5001] & found[5002] and not {"the", "and"} & (found[5001] | found[5002])
