@@ -1,15 +1,16 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Documents of a source form blocks. In a cycle of T blocks, a source that
-supplies m of them gets windows: its block j (from 0) is released at slot
-floor(j T / m) and due by slot ceil((j + 1) T / m). Each slot goes to the released
-block that is due first, which keeps every source within less than one block of
-its share after every slot.
-
-Only a few kinds of cycle exist: the first, and one more where a source runs
-out. They are scheduled once, as expressions over the small table of sources;
-every document then finds its slot by its number within its source. After a
-source has run out, the others go on in the ratio of their weights.
+Documents of a source form blocks, and each slot of the order takes one block. The
+target gives every source a share of each slot by its weight; when a source has run
+out, the others go on in the ratio of their weights. Block j (from 0) of a source is
+released in the slot in which the source's target passes j, and due by the slot in
+which it reaches j + 1. Each slot goes to the released block that is due first, which
+keeps every source within less than one block of its target after every slot.
+
+Release and due slots follow from the sizes and weights alone, in whole numbers, so no
+error adds up. What is scheduled at a slot depends only on the blocks whose windows are
+open there, so stretches of slots are worked out apart from each other: each
+starts early enough that every window open at its first slot is seen from its beginning.
 """
 
 from __future__ import annotations
@@ -18,47 +19,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.common import number_rows
+from candela.plans.workspace import Workspace
+
+
+def _with(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _long(value: int) -> Column:
+    return F.lit(value).cast("bigint")
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, _long(0), lambda s, x: s + x)
+
+
+def _reached(source: Column, number: Column) -> Column:
+    """The time at which the source's target reaches ``number`` blocks, times its weight."""
+    return _sum(F.transform("all", lambda x: F.least(x["blocks"] * source["weight"], number * x["weight"])))
+
+
+def _released(source: Column, number: Column) -> Column:
+    return _div(_reached(source, number), source["weight"])
+
+
+def _due(source: Column, number: Column) -> Column:
+    return _div(_reached(source, number + 1) + source["weight"] - 1, source["weight"])
+
+
+def _targets(slot: Column) -> Column:
+    """Each source's whole blocks in the target before ``slot``."""
+    over = lambda x: x["end"] <= slot * x["weight"]
+    gone = _sum(F.transform("all", lambda x: F.when(over(x), x["blocks"]).otherwise(_long(0))))
+    weight = _sum(F.transform("all", lambda x: F.when(over(x), _long(0)).otherwise(x["weight"])))
+    return _with(F.struct(gone.alias("gone"), weight.alias("weight")), lambda rest: F.transform("all", lambda x: F.when(
+        over(x), x["blocks"]).otherwise(_div(x["weight"] * (slot - rest["gone"]), rest["weight"]))))
+
+
+def _job(source: Column, number: Column) -> Column:
+    return F.struct(number.alias("number"), _released(source, number).alias("released"), _due(source, number).alias("due"))
+
 
+def _slots(cycle: int) -> Column:
+    """The blocks in slots first to end - 1, in arrays of up to ``cycle``, scheduled from the state ``done`` before slot ``start``."""
+    taken = "array<struct<source:int,number:bigint>>"
 
-def _slots(length: Column, supplies: Column) -> Column:
-    """For every slot of a cycle: the source (by position in ``supplies``) and
-    the number of its block, earliest deadline first among released blocks."""
+    def step(state: Column, count: Column) -> Column:
+        now = F.greatest(count, F.col("start") - 1)
+        ready = F.transform(state["next"], lambda job, i: F.when(
+            (job["number"] < F.get("all", i)["blocks"]) & (job["released"] <= now), F.struct(job["due"].alias("due"), i.alias("source"), job["number"].alias("number"))))
+        return _with(F.array_min(ready), lambda best: F.struct(
+            F.transform(state["next"], lambda job, i: F.when(i == best["source"], _job(F.get("all", i), job["number"] + 1)).otherwise(job)).alias("next"),
+            F.when(count < F.col("first"), state["slots"]).otherwise(
+                F.array_append(state["slots"], F.struct(best["source"].alias("source"), best["number"].alias("number")))).alias("slots")))
 
-    def step(state: Column, slot: Column) -> Column:
-        due = F.transform(supplies, lambda m, i: F.when(
-            (F.get(state["done"], i) < m) & (F.floor(F.get(state["done"], i) * length / m) <= slot),
-            F.struct(F.ceil((F.get(state["done"], i) + 1) * length / m).alias("due"), i.alias("source"), F.get(state["done"], i).alias("number"))))
-        return F.transform(F.array(F.array_min(due)), lambda best: F.struct(
-            F.transform(state["done"], lambda n, i: F.when(i == best["source"], n + 1).otherwise(n)).alias("done"),
-            F.array_append(state["slots"], F.struct(best["source"].alias("source"), best["number"].alias("number"))).alias("slots")))[0]
+    def part(state: Column, count: Column) -> Column:
+        begin = F.struct(state["next"].alias("next"), F.array().cast(taken).alias("slots"))
+        counts = F.sequence(count, F.least(count + cycle, F.col("end")) - 1)
+        return _with(F.aggregate(counts, begin, step), lambda after: F.struct(
+            after["next"].alias("next"), F.array_append(state["parts"], after["slots"]).alias("parts")))
 
-    start = F.struct(F.transform(supplies, lambda m: F.lit(0).cast("bigint")).alias("done"),
-                     F.array().cast("array<struct<source:int,number:bigint>>").alias("slots"))
-    return F.aggregate(F.sequence(F.lit(0).cast("bigint"), length - 1), start, step)["slots"]
+    start = F.struct(F.transform("done", lambda n, i: _job(F.get("all", i), n)).alias("next"), F.array().cast(f"array<{taken}>").alias("parts"))
+    return F.aggregate(F.sequence(_sum(F.col("done")), F.col("end") - 1, _long(cycle)), start, part)["parts"]
 
 
 def schedule(sizes: DataFrame, cycle: int, block: int) -> DataFrame:
-    """Slots for the blocks of all sources. ``sizes``: source, n (documents), weight.
+    """(source, number, slot) of every block. ``sizes``: source, n (documents), weight.
 
-    Rows (source, share, number, first, end, before, length, slot): in the cycles
-    from first to end - 1, of length blocks each, block ``number`` of the source's
-    share stands at ``slot``; ``before`` blocks stand before cycle ``first``.
+    A stretch has ``cycle`` slots, or as many as the longest window, so the
+    slots that are worked out twice are never more than the slots themselves.
     """
-    total = F.aggregate("all", F.lit(0.0), lambda s, x: s + x["weight"])
-    sources = sizes.agg(F.array_sort(F.collect_list(F.struct("source", F.ceil(F.col("n") / block).alias("blocks"), F.col("weight").cast("double").alias("weight")))).alias("all"))
-    shares = sources.select(F.transform("all", lambda x: F.struct(
-        x["source"].alias("source"), x["blocks"].alias("blocks"), F.greatest(F.lit(1), F.round(x["weight"] * cycle / total)).cast("bigint").alias("share"))).alias("all"))
-    changes = F.array_sort(F.array_distinct(F.flatten(F.concat(F.array(F.array(F.lit(0).cast("bigint"))), F.transform("all", lambda x: F.array(
-        F.floor(x["blocks"] / x["share"]), F.ceil(x["blocks"] / x["share"])))))))
-    cycles = shares.withColumn("changes", changes).select("all", "changes", F.posexplode("changes").alias("k", "first")).withColumn(
-        "end", F.get("changes", F.col("k") + 1)).where("end is not null")
-    supplies = F.transform("all", lambda x: F.greatest(F.lit(0), F.least(x["share"], x["blocks"] - F.col("first") * x["share"])))
-    sum_of = lambda c: F.aggregate(c, F.lit(0).cast("bigint"), lambda s, x: s + x)
-    before = sum_of(F.transform("all", lambda x: F.least(x["blocks"], F.col("first") * x["share"])))
-    cycles = cycles.repartition(F.col("first")).withColumn("supplies", supplies).withColumn("before", before).withColumn("length", sum_of(F.col("supplies")))
-    slots = cycles.select("all", "first", "end", "before", "length", F.posexplode(_slots(F.col("length"), F.col("supplies"))).alias("slot", "block"))
-    one = F.get("all", F.col("block.source"))
-    return slots.select(one["source"].alias("source"), one["share"].alias("share"), F.col("block.number").alias("number"), "first", "end", "before", "length", "slot")
+    sources = sizes.agg(F.array_sort(F.collect_list(F.struct(
+        "source", F.ceil(F.col("n") / block).alias("blocks"), F.col("weight").cast("double").alias("weight")))).alias("all")).where("size(all) > 0")
+    sources = sources.withColumn("total", _sum(F.transform("all", lambda x: x["blocks"])))
+    # whole weights, as fine as products with the number of blocks allow
+    scale = F.least(F.lit(1e12), F.lit(4e18) / F.col("total")) / F.aggregate("all", F.lit(0.0), lambda s, x: s + x["weight"])
+    sources = sources.withColumn("scale", F.when(scale >= 1, F.floor(scale).cast("double")).otherwise(scale))
+    sources = sources.withColumn("all", F.transform("all", lambda x: F.struct(
+        x["source"].alias("source"), x["blocks"].alias("blocks"), F.greatest(_long(1), F.round(x["weight"] * F.col("scale")).cast("bigint")).alias("weight"))))
+    sources = sources.withColumn("all", F.transform("all", lambda x: F.struct(
+        x["source"].alias("source"), x["blocks"].alias("blocks"), x["weight"].alias("weight"), _reached(x, x["blocks"]).alias("end"))))
+    length = F.greatest(_long(cycle), F.array_max(F.transform("all", lambda x: _due(x, _long(0)))))
+    stretches = sources.withColumn("length", length).withColumn("first", F.explode(F.sequence(_long(0), F.col("total") - 1, F.col("length"))))
+    stretches = stretches.repartition(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first").withColumn("end", F.least("total", F.col("first") + F.col("length")))
+    opened = F.zip_with("all", _targets(F.col("first")), lambda x, n: F.when(n < x["blocks"], _released(x, n)))
+    stretches = stretches.withColumn("start", F.least(F.col("first"), F.array_min(opened))).withColumn("done", _targets(F.col("start")))
+    parts = stretches.select("all", "first", F.posexplode(F.flatten(_slots(cycle))).alias("at", "block"))
+    return parts.select(F.get("all", F.col("block.source"))["source"].alias("source"), F.col("block.number").alias("number"), (F.col("first") + F.col("at")).alias("slot"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, tempering: float = 0.5, cycle: int = 1000, block: int = 8) -> DataFrame:
@@ -67,8 +119,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, temperin
 
     ``weights`` (source, weight) may list any positive numbers; sources that it
     leaves out, and all without it, weigh as their size to the power of
-    ``tempering``, so small sources come more often than their size. Weights are rounded to
-    whole blocks of a cycle, at least one. Rows without a source form one of their
+    ``tempering``, so small sources come more often than their size. ``cycle`` is how many
+    slots are scheduled at once; the order doesn't depend on it. Rows without a source form one of their
     own. Within a source documents are shuffled by a hash of doc_id. Existing
     columns named block or place are replaced.
     """
@@ -80,11 +132,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, temperin
     else:
         given = weights.groupBy(F.col("source").alias("_source")).agg(F.sum("weight").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("weight", F.coalesce("weight", own))
-    slots = schedule(sizes, cycle, block).withColumnRenamed("source", "_of")
-    shares = slots.groupBy("_of").agg(F.first("share").alias("_share")).withColumnRenamed("_of", "_source_of")
+    slots = Workspace(documents.sparkSession, "mixing").land(schedule(sizes, cycle, block), "slots").withColumnRenamed("source", "_of")
     numbered = number_rows(rows, ["source"], [F.xxhash64("doc_id"), F.col("doc_id")], "_number")
-    numbered = numbered.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("_source_of"))).withColumn("_block", F.floor(F.col("_number") / block))
-    turn = F.floor(F.col("_block") / F.col("_share"))
-    here = F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") % F.col("_share") == F.col("number")) & (turn >= F.col("first")) & (turn < F.col("end"))
-    placed = numbered.join(F.broadcast(slots.drop("share")), here)
-    return placed.select(*rows.columns, (F.col("before") + (turn - F.col("first")) * F.col("length") + F.col("slot")).alias("block"), (F.col("_number") % block).alias("place"))
+    here = F.col("source").eqNullSafe(F.col("_of")) & (F.floor(F.col("_number") / block) == F.col("number"))
+    return numbered.join(slots, here).select(*rows.columns, F.col("slot").alias("block"), (F.col("_number") % block).alias("place"))

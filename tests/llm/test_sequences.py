@@ -20,6 +20,23 @@ def test_sources_stay_within_a_block_of_their_share(spark):
         assert all(abs(order[: slot + 1].count(s) - (slot + 1) * w) < 1 for s, w in share.items())
 
 
+def test_shares_that_divide_no_cycle_stay_exact_over_many(spark):
+    sizes = {"hot": (1000, 19.0), **{f"s{i}": (110, 2.0) for i in range(19)}, "rare": (2, 0.01)}
+    rows = [(i, s) for i, s in enumerate(s for s, (n, _) in sizes.items() for _ in range(n))]
+    weights = spark.createDataFrame([(s, w) for s, (_, w) in sizes.items()], "source string, weight double")
+    orders = []
+    for cycle in (50, 10_000):
+        out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, cycle=cycle, block=1).collect()
+        orders.append([r["source"] for r in sorted(out, key=lambda r: r["block"])])
+        assert sorted(r["block"] for r in out) == list(range(len(rows)))
+    assert orders[0] == orders[1]
+    for source, (_, weight) in sizes.items():
+        done = 0
+        for slot in range(2900):  # before any source runs out
+            done += orders[0][slot] == source
+            assert abs(done - (slot + 1) * weight / 57.01) < 1
+
+
 def test_mixing_nothing_and_equal_ids(spark):
     schema = "doc_id long, source string"
     assert mixing.mix_sources(spark.createDataFrame([], schema)).count() == 0
