@@ -92,18 +92,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, first
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str, buckets: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str, buckets: int | None = None, stretch: Column | None = None) -> DataFrame:
     """Adds ``name``: 0, 1, 2, ... within each group of equal ``keys``.
 
     A group is dealt over buckets by a hash of ``order``, numbered within
     each, and shifted by the sizes of the buckets before, so a group with a
     third of all rows is still numbered by many tasks. ``df`` is read twice
     and should be cheap to read (a written table). Rows equal in all of
-    ``order`` may swap numbers.
+    ``order`` may swap numbers. Numbers follow ``order`` within a bucket only, or
+    throughout if ``stretch`` gives the buckets: a value that never falls along ``order``.
     """
     spark = df.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)) if stretch is None else stretch)
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = dealt.groupBy(*keys, "_bucket").count().select(
         *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_bucket").alias("_of"),

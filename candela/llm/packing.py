@@ -6,6 +6,9 @@ large the corpus. Pieces longer than a third of a sequence are matched first,
 greedily and at most two to a sequence; shorter ones then go, longest first,
 where they leave the smallest gap. The plan places runs of equal pieces at
 once, and Spark looks up each piece's place by its length and number.
+
+The order of the documents is kept as far as packing allows: pieces of equal length
+are placed in that order, and sequences follow each other by their earliest piece.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from candela.plans.workspace import Workspace
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encodings: dict[int, object] = {}
+#: Rows of a file that are numbered together.
+STRETCH_BITS = 13
 
 
 def read_ranks(path: str) -> bytes:
@@ -43,8 +49,18 @@ def _encoding(ranks: bytes):
     return _encodings[key]
 
 
+def _with_rows(documents: DataFrame, work: Workspace) -> DataFrame:
+    """doc_id and text with the file and row where each document stands; rows
+    that don't come straight from Parquet files are written first."""
+    columns = ["doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return documents.select(*columns)
+    except AnalysisException:
+        return work.land(documents.select("doc_id", "text"), "documents").select(*columns)
+
+
 def cut_documents(documents: DataFrame, ranks: bytes, end_id: int, capacity: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): the token ids of each text
+    """(file, row, doc_id, piece, start, length, ids_crc32): the token ids of each text
     plus ``end_id``, cut into pieces of ``capacity`` from the end, so that only the
     first piece may be shorter. A null text counts as empty."""
 
@@ -52,17 +68,19 @@ def cut_documents(documents: DataFrame, ranks: bytes, end_id: int, capacity: int
         encode = _encoding(ranks).encode_ordinary
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            for at, text in enumerate(batch.column("text")):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    for column, value in zip(out, (doc_id.as_py(), piece, start, end - start, zlib.crc32(ids[start:end]))):
+                    for column, value in zip(out, (at, piece, start, end - start, zlib.crc32(ids[start:end]))):
                         column.append(value)
+            of = pa.array(out[0], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                [*[batch.column(c).take(of) for c in ("file", "row", "doc_id")],
+                 *[pa.array(c, t) for c, t in zip(out[1:], (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]],
+                names=["file", "row", "doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return documents.mapInArrow(run, "file string, row long, doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -115,14 +133,22 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, start,
     length, ids_crc32, sequence_id, offset. Sequences are filled without gaps
-    from offset 0. Rows with equal or null ids are packed like any others; an
+    from offset 0. Documents are taken in the order of their files' names and the rows
+    in them. Rows with equal or null ids are packed like any others; an
     empty text is a piece of one token."""
     work = Workspace(documents.sparkSession, "packing")
-    pieces = work.land(cut_documents(documents, ranks, end_id, capacity), "pieces")
+    pieces = work.land(cut_documents(_with_rows(documents, work), ranks, end_id, capacity), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = documents.sparkSession.createDataFrame(
         plan_packing(counts, capacity), "of long, first long, end long, sequence long, offset long")
-    numbered = number_rows(pieces, ["length"], [F.col(c) for c in ("doc_id", "piece", "start", "ids_crc32")], "number")
+    files = pieces.groupBy("file").count().agg(F.array_sort(F.collect_list("file")).alias("files")).select(F.posexplode("files").alias("_file", "file"))
+    at = F.shiftleft(F.col("_file").cast("long"), 40) + F.col("row")
+    ordered = pieces.join(F.broadcast(files), "file").withColumn("at", at).drop("file", "_file", "row")
+    order, stretch = [F.col("at"), F.col("piece")], F.shiftright("at", STRETCH_BITS)
+    numbered = number_rows(ordered, ["length"], order, "number", stretch=stretch)
     here = (F.col("length") == F.col("of")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
-    return numbered.join(F.broadcast(plan), here).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset")
+    placed = work.land(numbered.join(F.broadcast(plan), here).select(
+        "at", "doc_id", "piece", "start", "length", "ids_crc32", (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence"), "offset"), "placed")
+    earliest = work.land(placed.groupBy("sequence").agg(F.min(F.struct("at", "piece")).alias("earliest")).select("sequence", "earliest.*"), "earliest")
+    sequences = number_rows(earliest, [], order, "sequence_id", stretch=stretch).select("sequence", "sequence_id")
+    return placed.join(sequences, "sequence").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

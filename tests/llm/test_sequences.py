@@ -72,6 +72,15 @@ def test_documents_are_packed_whole(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
 
 
+def test_sequences_follow_the_order_of_the_documents(spark):
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = random.Random(5).sample(range(1000), 300)
+    rows = [(i, "word " * (40 if i % 3 else 45)) for i in ids]  # more than half a sequence each
+    out = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), ranks, capacity=64).collect()
+    assert [r["doc_id"] for r in sorted(out, key=lambda r: r["sequence_id"])] == ids
+    assert sorted(r["sequence_id"] for r in out) == list(range(300))
+
+
 def plain_count(word, pieces):
     text, lowest, score, tokens = token_counts.SPACE + word, min(pieces.values()) - 10, [0.0], [0]
     for end in range(1, len(text) + 1):
