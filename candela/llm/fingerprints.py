@@ -1,7 +1,8 @@
 """Document fingerprints from closed syncmers of words.
 
-A run of ``WORDS`` words is an anchor if, of the word pairs in it, the first or the
-last has the smallest hash. Whether a run is chosen depends on its own words
+A run of ``WORDS`` words is an anchor if, of the words in it, the first or the
+last has the smallest hash; of equal ones the leftmost counts. Runs are short, so
+that short texts have anchors that survive an edit too. Whether a run is chosen depends on its own words
 only, so an edit moves or removes no anchor outside it, and the anchors that
 two texts share, in text order, show which passages match and where. Everything is
 column expressions: a text never leaves the JVM.
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORDS = 8
+WORDS = 3
 
 
 def _with(value: Column, body) -> Column:
@@ -26,21 +27,22 @@ def anchors(text: Column) -> Column:
     """The text's anchors as 32-bit hashes in text order. Words end at white
     space and, in a text of very long ones, also after 16 characters. A text without an anchor
     (such as one with fewer words) has one for the whole of it, and an empty text none."""
-    last = WORDS - 2  # the last pair of a run, counted from its first
+    last = WORDS - 1
 
-    def pick(pairs: Column) -> Column:
+    def pick(hashes: Column) -> Column:
         # comparisons with single elements stop at the first that fails, so most positions cost one or two
-        def smallest(value: Column, i: Column, others: range) -> Column:
-            return reduce(lambda a, b: a & b, [value < F.get(pairs, i + k) for k in others])
+        def at(i: Column, k: int) -> Column:
+            return F.get(hashes, i + k)
 
-        return F.array_compact(F.transform(pairs, lambda pair, i: F.when(
-            smallest(pair, i, range(1, last + 1)) | smallest(F.get(pairs, i + last), i, range(last)),
-            F.hash(pair, F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + last)))))
+        return F.array_compact(F.transform(hashes, lambda first, i: F.when(
+            reduce(lambda a, b: a & b, [first <= at(i, k) for k in range(1, last + 1)])
+            | reduce(lambda a, b: a & b, [at(i, last) < at(i, k) for k in range(last)]),
+            F.hash(first, *[at(i, k) for k in range(1, last + 1)]))))
 
     def of(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1)))
+        hashes = F.transform(words, lambda word: F.hash(word))
         whole = F.when(F.char_length(text) > 0, F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
-        return _with(_with(pairs, pick), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+        return _with(_with(hashes, pick), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     words = _with(F.split(text, r"\s+"), lambda words: F.when(
         F.char_length(text) > 40 * F.size(words), F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0))).otherwise(words))

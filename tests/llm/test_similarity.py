@@ -69,6 +69,15 @@ def test_anchors_depend_on_their_own_words_only(spark):
     assert len(set(got[3]) & set(got[1])) >= len(set(got[3])) - 10 and len(got[1]) > 30
 
 
+def test_short_and_repeating_texts_stay_alike_after_an_edit(spark):
+    pick = random.Random(2)
+    texts = [[f"v{pick.randrange(500)}" for _ in range(n)] for n in range(6, 20) for _ in range(5)]
+    texts += [[f"p{k}" for k in range(n)] * 12 for n in range(1, 7)]
+    rows = [(" ".join(t), " ".join(t[: -(len(t) // 3)] + ["new"] * (len(t) // 3))) for t in texts]
+    alike = spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness(fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b"))))
+    assert all(r[0] > 0 for r in alike.collect())
+
+
 def test_every_document_is_followed_by_the_next(spark):
     rows = [(i * 3, f"text {i} " * (i % 7), None) for i in range(50)] + [(None, "no id", None), (9, None, None), (9, "b" * 3000, None)]
     marker = lambda text, following: F.concat(text, F.lit(">"), following)
