@@ -2,7 +2,8 @@
 
 Distinct words form a trie. The best segmentation of a prefix doesn't depend on
 what follows, so the forward score at a trie node is computed once for all words
-below it; the number of tokens on the best path is kept where a word ends.
+below it; the number of tokens on the best path is kept where a word ends. Very long
+words share little with others and are counted one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from candela.llm.common import schema_with, text_slices
 
 #: Stands for the space before a word.
 SPACE = "▁"
-#: A run of characters without white space is cut into words of this length.
+#: Longer words are counted one by one and not remembered.
 LONGEST_WORD = 200
 _STEP = 0x9E3779B97F4A7C15
 
@@ -38,7 +39,8 @@ class Trie:
     """Counts tokens of distinct words with one forward pass over their trie, level by level."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.longest = max(map(len, pieces), default=0)
+        self.pieces, self.lengths = pieces, sorted(set(map(len, pieces)), reverse=True)
+        self.longest = max(self.lengths, default=0)
         self.unknown = min(pieces.values(), default=0.0) - 10
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
@@ -88,12 +90,19 @@ class Trie:
             alive, node = alive[~ends], node[~ends]
         return out.tolist()
 
-
-def _words(text: str) -> list[str]:
-    words = text.split()
-    if len(text) > LONGEST_WORD and max(map(len, words), default=0) > LONGEST_WORD:
-        return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    def count_long(self, word: str) -> int:
+        """The same number for one word of any length; only the scores that a piece can still reach are kept."""
+        text, kept = SPACE + word, self.longest + 1
+        scores, tokens = [0.0] * kept, [0] * kept  # of the prefix that ends at each place, modulo ``kept``
+        for end in range(1, len(text) + 1):
+            octets = len(text[end - 1].encode())
+            score, n = scores[(end - 1) % kept] + self.unknown * octets, tokens[(end - 1) % kept] + octets
+            for length in self.lengths:
+                piece = self.pieces.get(text[end - length : end]) if length <= end else None
+                if piece is not None and scores[(end - length) % kept] + piece > score:
+                    score, n = scores[(end - length) % kept] + piece, tokens[(end - length) % kept] + 1
+            scores[end % kept], tokens[end % kept] = score, n
+        return tokens[len(text) % kept]
 
 
 def count_tokens(documents: DataFrame, pieces: dict[str, float], known_words: int = 200_000) -> DataFrame:
@@ -109,14 +118,18 @@ def count_tokens(documents: DataFrame, pieces: dict[str, float], known_words: in
             texts = batch.column("text").fill_null("")
             words, tokens = [], []
             for first, end, _, _ in text_slices(texts, 1 << 22):
-                split = [_words(t) for t in texts.slice(first, end - first).to_pylist()]
+                split = [t.split() for t in texts.slice(first, end - first).to_pylist()]
                 new = set().union(*split) - known.keys()
                 if len(known) + len(new) > known_words:
                     known, new = {}, set().union(*split)
-                new = list(new)
+                long = [w for w in new if len(w) > LONGEST_WORD]
+                new = list(new.difference(long))
                 known |= zip(new, trie.count(new))
+                known |= ((w, trie.count_long(w)) for w in long)
                 words += map(len, split)
                 tokens += [sum(map(known.__getitem__, s)) for s in split]
+                for word in long:
+                    del known[word]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                                              names=[*batch.schema.names, "n_words", "n_tokens"])
 

@@ -100,7 +100,8 @@ def test_shared_prefixes_count_like_single_words(spark):
     pick = random.Random(0)
     words = list({"".join(pick.choice("abcéx漢") for _ in range(pick.randint(1, 9))) for _ in range(500)})
     assert token_counts.Trie(pieces).count(words) == [plain_count(w, pieces) for w in words]
-    rows = [(1, None, 5), (2, " \n", 5), (3, "ab  ab\tabc", 5), (3, "ab  ab\tabc", 5), (4, "c" * 1000, 5)]
+    rows = [(1, None, 5), (2, " \n", 5), (3, "ab  ab\tabc", 5), (3, "ab  ab\tabc", 5), (4, "abcab" * 200, 5)]
     out = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string, n_tokens int"), pieces, known_words=1)
     three = 2 * plain_count("ab", pieces) + plain_count("abc", pieces)
-    assert sorted((r["doc_id"], r["n_words"], r["n_tokens"]) for r in out.collect())[:4] == [(1, 0, 0), (2, 0, 0), (3, 3, three), (3, 3, three)]
+    assert sorted((r["doc_id"], r["n_words"], r["n_tokens"]) for r in out.collect()) == [
+        (1, 0, 0), (2, 0, 0), (3, 3, three), (3, 3, three), (4, 1, plain_count("abcab" * 200, pieces))]
