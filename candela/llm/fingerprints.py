@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 3
+#: Where words end: at white space, after each character of a script written without
+#: spaces, and after some characters that follow 15 others without white space.
+ENDS = (r"\s+|(?<=[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])(?=\S)"
+        r"|(?<=[AEIOUYaeiouy0-4])(?<=\S{16})(?=\S)")
 
 
 def _with(value: Column, body) -> Column:
@@ -24,8 +28,8 @@ def _with(value: Column, body) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The text's anchors as 32-bit hashes in text order. Words end at white
-    space and, in a text of very long ones, also after 16 characters. A text without an anchor
+    """The text's anchors as 32-bit hashes in text order. Where
+    words end (``ENDS``) depends on the characters just around. A text without an anchor
     (such as one with fewer words) has one for the whole of it, and an empty text none."""
     last = WORDS - 1
 
@@ -44,9 +48,7 @@ def anchors(text: Column) -> Column:
         whole = F.when(F.char_length(text) > 0, F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
         return _with(_with(hashes, pick), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    words = _with(F.split(text, r"\s+"), lambda words: F.when(
-        F.char_length(text) > 40 * F.size(words), F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0))).otherwise(words))
-    return _with(words, of)
+    return _with(F.split(text, ENDS), of)
 
 
 def likeness(a: Column, b: Column) -> Column:

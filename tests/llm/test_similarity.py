@@ -78,6 +78,15 @@ def test_short_and_repeating_texts_stay_alike_after_an_edit(spark):
     assert all(r[0] > 0 for r in alike.collect())
 
 
+def test_an_insertion_moves_no_word_end_elsewhere(spark):
+    pick = random.Random(4)
+    han = "".join(chr(0x4E00 + pick.randrange(2000)) for _ in range(600))
+    latin = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(2000))
+    rows = [(t, t[:50] + extra + t[50:]) for t in (han, latin) for extra in ("x", "a b c d e f g h i j " * 4)]
+    got = spark.createDataFrame(rows, "a string, b string").select(fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b"))).collect()
+    assert all(len(a) > 100 and len(set(a) - set(b)) <= 12 for a, b in got)
+
+
 def test_every_document_is_followed_by_the_next(spark):
     rows = [(i * 3, f"text {i} " * (i % 7), None) for i in range(50)] + [(None, "no id", None), (9, None, None), (9, "b" * 3000, None)]
     marker = lambda text, following: F.concat(text, F.lit(">"), following)
