@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import disclosure, exact_dedup, fingerprints, language, mixing, packing, quality, similarity_join, token_counts, warc
+from candela.llm import disclosure, exact_dedup, fingerprints, language, mixing, packing, phrase_index, quality, similarity_join, token_counts, warc
 from candela.llm.common import documents, id_crc
 from candela.plans.workspace import Workspace
 
@@ -84,3 +84,10 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Words and tokens of every document."""
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(documents(spark, folder).select("doc_id", "text"), pieces).select("doc_id", "n_words", "n_tokens")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document gives away, and how many of its words do so."""
+    found = phrase_index.find_passages(phrase_index.build_index(documents(spark, folder)), documents(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "passages", F.size("near_items").cast("long").alias("n_near_items"))
