@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import disclosure, exact_dedup, fingerprints, language, mixing, packing, phrase_index, quality, similarity_join, token_counts, warc
+from candela.llm import disclosure, exact_dedup, fingerprints, language, mixing, packing, phrase_index, quality, similarity_join, token_counts, warc, whitening
 from candela.llm.common import documents, id_crc
 from candela.plans.workspace import Workspace
 
@@ -91,3 +91,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = phrase_index.find_passages(phrase_index.build_index(documents(spark, folder)), documents(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "passages", F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most."""
+    vectors = whitening.on_grid(documents(spark, folder, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
