@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.times import utc_date
+from candela.operators.key_filter import split_by_keys
 from candela.schema import APPEND, CANDLE_COLUMNS, KEY, UPSERT
 
 _BASE = "base"
@@ -120,6 +121,14 @@ def latest_per_key(rows: DataFrame, order: list[str], columns: list[str] | None
     ).select(*KEY, "versions", "_latest.*")
 
 
+def merge_write_log(target: DataFrame, log: DataFrame) -> DataFrame:
+    """``apply_write_log`` for a large ``target``: stored rows without a key in
+    ``log`` pass by, so only the others are shuffled. ``log`` should be a written
+    table, as it is read several times."""
+    matched, others = split_by_keys(target.select(*CANDLE_COLUMNS), log.select(*KEY), KEY)
+    return apply_write_log(matched, log).unionByName(with_open_date(others))
+
+
 def merge_candles(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge ``source`` into ``target`` by key: every target row whose key is
     in the source takes all thirteen source values (nulls included), source
@@ -127,7 +136,7 @@ def merge_candles(target: DataFrame, source: DataFrame) -> DataFrame:
     must hold each key at most once. Returns the candle columns and
     open_date; merging the same source again changes nothing."""
     log = source.select(*CANDLE_COLUMNS, F.lit(0).alias("seq"), F.lit(UPSERT).alias("mode"))
-    return apply_write_log(target, log)
+    return merge_write_log(target, log)
 
 
 def append_candles(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -143,7 +152,7 @@ def _same(a: Column, b: Column) -> Column:
 def merge_stats(target: DataFrame, source: DataFrame) -> DataFrame:
     """Count what merging ``source`` into ``target`` does: target rows
     updated (a value differs) or unchanged, source rows inserted, target
-    rows kept, and the row count afterwards.
+    rows kept, and the row count afterwards. ``source`` should be a written table.
 
     Target rows are counted in one pass; only those whose key is in the
     source are shuffled and compared, folded into distinct versions with
@@ -154,9 +163,8 @@ def merge_stats(target: DataFrame, source: DataFrame) -> DataFrame:
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in CANDLE_COLUMNS])
     s_null_key = reduce(lambda a, b: a | b, [F.col(f"s_{k}").isNull() for k in KEY])
     s_keys = s.where(~s_null_key)
-    matched = target.select(*CANDLE_COLUMNS).join(
-        s_keys.select(*[F.col(f"s_{k}").alias(k) for k in KEY]), KEY, "left_semi"
-    )
+    possible, _ = split_by_keys(target.select(*CANDLE_COLUMNS), source.select(*KEY), KEY)
+    matched = possible.join(s_keys.select(*[F.col(f"s_{k}").alias(k) for k in KEY]), KEY, "left_semi")
     versions = matched.groupBy(*CANDLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     joined = versions.join(s_keys, [F.col(k) == F.col(f"s_{k}") for k in KEY])
     equal = reduce(lambda a, b: a & b, [_same(F.col(c), F.col(f"s_{c}")) for c in CANDLE_COLUMNS])
@@ -166,7 +174,7 @@ def merge_stats(target: DataFrame, source: DataFrame) -> DataFrame:
         return [updated.alias("u"), unchanged.alias("c"), inserted.alias("i"), kept.alias("k")]
 
     copies = F.col("_copies").cast("bigint")
-    target_keys = target.where(~_has_null_key()).select(*[F.col(k).alias(f"t_{k}") for k in KEY]).distinct()
+    target_keys = possible.where(~_has_null_key()).select(*[F.col(k).alias(f"t_{k}") for k in KEY]).distinct()
     inserted = s_keys.join(target_keys, [F.col(f"s_{k}") == F.col(f"t_{k}") for k in KEY], "left_anti")
     contributions = joined.select(*parts(
         F.when(~equal, copies).otherwise(zero),

@@ -49,18 +49,22 @@ def body_elements(body: Column) -> Column:
     """The elements of a JSON array body as raw text, or null when the body
     is not a JSON array (unparsable, truncated, an object or a scalar).
     White space around the JSON is allowed; trailing text is not."""
-    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
     parsed = F.from_json(body, "array<string>")
     # A string that holds array text would look like an array once unquoted; such rare bodies keep their quotes.
     quoted = F.transform(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"), lambda element: F.to_json(element))
-    looks_like_array = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(looks_like_array, F.when(body.rlike(r'"\s*\['), quoted).otherwise(parsed))
+    return F.when(is_json_array(body), F.when(body.rlike(r'"\s*\['), quoted).otherwise(parsed))
 
 
 def is_json_array(body: Column) -> Column:
+    """Whether the whole body is one JSON array. Spark's JSON functions stop at
+    the end of the first value, so the body is read as the only field of an
+    object, where anything behind it is an error. If the body closes that object
+    itself, it is an error as the only element of an array."""
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
+    field = F.json_object_keys(F.concat(F.lit('{"rows":'), body, F.lit("}")))
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     return F.coalesce(
-        trimmed.startswith("[") & trimmed.endswith("]") & F.json_array_length(body).isNotNull(),
+        trimmed.startswith("[") & trimmed.endswith("]") & (F.size(field) == 1) & (~body.contains("}") | (element == 1)),
         F.lit(False),
     )
 
@@ -92,31 +96,31 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def last_attempts(pages: DataFrame) -> DataFrame:
-    """One row per page (request_id, page_start_ms): its last attempt by
-    fetched_at (ties: highest fetch_id) with every attempt column, plus
-    ``attempts``, the number of attempts of that page.
-
-    The choice is made on (fetched_at, fetch_id) alone, one small row per
-    attempt; bodies never enter the aggregate. The chosen fetch ids are then
-    joined back to the attempts (one row per page, so Spark broadcasts them
-    when their measured size is small and the bodies are not shuffled)."""
-    chosen = pages.groupBy("request_id", "page_start_ms").agg(
+def chosen_attempts(pages: DataFrame) -> DataFrame:
+    """The last attempt of each page (request_id, page_start_ms) by fetched_at
+    (ties: highest fetch_id), as its fetch_id, and how many ``attempts`` the page had.
+    One small row per attempt is compared; bodies stay where they are."""
+    return pages.groupBy("request_id", "page_start_ms").agg(
         F.max(F.struct("fetched_at", "fetch_id")).alias("_last"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
-    ).select(F.col("_last.fetch_id").alias("fetch_id"), "attempts")
-    return pages.join(chosen, "fetch_id")
+    ).select("request_id", "page_start_ms", F.col("_last.fetch_id").alias("fetch_id"), "attempts")
+
+
+def last_attempts(pages: DataFrame) -> DataFrame:
+    """One row per page: its last attempt with every attempt column, and
+    ``attempts``. The chosen fetch ids are joined back to the attempts (one row
+    per page, so Spark broadcasts them when their measured size is small)."""
+    return pages.join(chosen_attempts(pages).select("fetch_id", "attempts"), "fetch_id")
 
 
 def fetch_pages(plan: DataFrame, pages: DataFrame) -> DataFrame:
     """One response per planned page: the last recorded attempt of that page
     (same request_id and page_start_ms). A planned page with no attempt keeps
     null response columns and ``attempts`` 0; attempts that match no planned
-    page are dropped."""
-    last = last_attempts(pages).select(
-        "request_id", "page_start_ms", "fetch_id", "status", "retry_after", "body", "fetched_at", "attempts"
-    )
-    return plan.join(last, ["request_id", "page_start_ms"], "left").select(
+    page are dropped. The plan meets the chosen fetch ids first, so a body moves
+    once at most."""
+    chosen = plan.join(chosen_attempts(pages), ["request_id", "page_start_ms"], "left")
+    return chosen.join(pages.select("fetch_id", "status", "retry_after", "body"), "fetch_id", "left").select(
         "request_id",
         "page_no",
         "page_start_ms",
@@ -191,18 +195,6 @@ def _typed_candle(values: Column) -> list[Column]:
     ]
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages with at least as many partitions as the cluster has cores.
-
-    Parsing bodies is the costly part of decoding; a small landing table can
-    sit in one Parquet row group, which Spark reads as one task. Only then
-    are the pages shuffled (by fetch_id); large inputs keep their splits."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "fetch_id")
-    return pages
-
-
 def explode_elements(pages: DataFrame, keep: list[str], raw: bool = False) -> DataFrame:
     """One row per element of every JSON-array body: ``keep`` columns,
     ``row_index`` (0-based), the reject ``reason`` and the thirteen typed
@@ -212,9 +204,11 @@ def explode_elements(pages: DataFrame, keep: list[str], raw: bool = False) -> Da
 
     Each body and each element is parsed once; the parsed values are
     dropped before the result is used, so landing it stores compact typed
-    columns."""
+    columns. Parsing is the costly part and a landing table can be a single
+    file, so the pages are dealt out evenly first."""
     carry = [k for k in keep if k not in ("symbol", "interval")]
-    elements = spread(pages).select(
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    elements = pages.repartition(tasks, *carry).select(
         *carry, "symbol", "interval", F.posexplode(body_elements(F.col("body"))).alias("row_index", "raw")
     )
     parsed = elements.withColumn("row_index", F.col("row_index").cast("int")).withColumn(

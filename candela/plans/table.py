@@ -1,8 +1,8 @@
 """Jobs that read, merge into and rewrite the candle table.
 
-Jobs whose result is "the table afterwards" start a fresh candle table under
-the session's checkpoint folder from the stored snapshot, apply their writes
-partition by partition, and return the table read back.
+Jobs whose result is "the table afterwards" work on a branch of the stored
+snapshot under the session's checkpoint folder: they write the partitions that
+change and return the table read back.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candela.functions.times import epoch_ms, with_calendar_columns as add_calendar
 from candela.operators import merge as M
 from candela.operators import quality as Q
+from candela.operators.key_filter import split_by_keys
 from candela.plans.workspace import Workspace
 from candela.schema import (
     CANDLE_COLUMNS,
@@ -36,10 +37,9 @@ HOT_SYMBOL = "VELDRAUSDT"
 
 
 def seed_table(spark: SparkSession, folder: str, ws: Workspace) -> CandleTable:
-    """A new candle table under the workspace holding the stored snapshot."""
-    table = CandleTable(spark, ws.path("table"))
-    table.load_snapshot(read_stored(spark, folder))
-    return table.ensure()
+    """A new candle table under the workspace that starts as the stored
+    snapshot. The snapshot stays where it is; only what is written is copied."""
+    return CandleTable(spark, ws.path("table"), base=read_stored(spark, folder)).ensure()
 
 
 def conform_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,13 +153,13 @@ def passing_source(batches: DataFrame) -> DataFrame:
 
 def merge_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after merging the passing incoming candles by key."""
-    source = passing_source(read_batches(spark, folder))
+    source = Workspace(spark, "merge_candles").land(passing_source(read_batches(spark, folder)), "source")
     return M.merge_candles(read_stored(spark, folder), source)
 
 
 def merge_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows updated, unchanged, inserted and kept by that merge."""
-    source = passing_source(read_batches(spark, folder))
+    source = Workspace(spark, "merge_stats").land(passing_source(read_batches(spark, folder)), "source")
     return M.merge_stats(read_stored(spark, folder), source)
 
 
@@ -180,8 +180,7 @@ def upsert_candles(spark: SparkSession, folder: str) -> DataFrame:
     partitions_touched."""
     ws = Workspace(spark, "upsert_candles")
     table = seed_table(spark, folder, ws)
-    source = ws.land(passing_source(read_batches(spark, folder)), "source")
-    result = table.upsert(source, ws)
+    result = table.upsert(passing_source(read_batches(spark, folder)), ws)
     return spark.createDataFrame(
         [(result.rows_in, result.partitions_touched)], "rows_in bigint, partitions_touched bigint"
     )
@@ -279,7 +278,7 @@ def repair_stored_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     partitions = ws.land(copied.select(*PARTITION_COLUMNS).distinct(), "partitions")
     keys_with_copies = ws.land(copied, "kept")
     if partitions.count() > 0:
-        affected = table.touched_target(partitions)
+        affected = table.rows_of(partitions)
         rest = affected.join(keys_with_copies.select(*KEY), KEY, "left_anti")
         table.replace_partitions(rest.unionByName(keys_with_copies), ws)
     return table.read()
@@ -308,22 +307,23 @@ def apply_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     kept = tagged.where(F.col("reason").isNull())
     keep = ["batch_id", "ingested_at"] + [c for c in CANDLE_COLUMNS if c not in KEY]
     winners = M.latest_per_key(kept, ["ingested_at", "batch_id"], keep).select(*CANDLE_COLUMNS)
-    # A winner equal to every stored copy of its key changes nothing; leave
-    # its partition alone. Only the winners' partitions and keys are read.
-    winners = ws.land(winners, "winners")
-    touched = ws.land(M.with_open_date(winners).select(*PARTITION_COLUMNS).distinct(), "winner-partitions")
-    stored = table.touched_target(touched).select(*CANDLE_COLUMNS).join(
-        winners.select(*KEY), KEY, "left_semi"
-    ).distinct()
+    changes = changed_candles(table, ws.land(winners, "winners"), ws)
+    log = changes.withColumn("seq", F.lit(0)).withColumn("mode", F.lit(UPSERT))
+    table.apply(ws.land(log, "log"), ws)
+    return table.read()
+
+
+def changed_candles(table: CandleTable, candles: DataFrame, ws: Workspace) -> DataFrame:
+    """Those ``candles`` (a written table, one per key) that differ from a stored
+    copy of their key or have none. Upserting the others would change nothing, so
+    their partitions can be left alone. Only the candles' partitions are read."""
+    touched = ws.land(M.with_open_date(candles).select(*PARTITION_COLUMNS).distinct(), "compared-partitions")
+    stored, _ = split_by_keys(table.rows_of(touched).select(*CANDLE_COLUMNS), candles.select(*KEY), KEY)
     same = reduce(lambda a, b: a & b, [F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}")) for c in _COMPARED])
-    matches = winners.alias("w").join(stored.alias("s"), KEY, "left").groupBy(*KEY).agg(
+    matches = candles.alias("w").join(stored.distinct().alias("s"), KEY, "left").groupBy(*KEY).agg(
         F.bool_and(F.coalesce(same, F.lit(False))).alias("_unchanged")
     )
-    changed_keys = matches.where(~F.col("_unchanged")).select(*KEY)
-    changes = ws.land(winners.join(changed_keys, KEY, "left_semi"), "changes")
-    log = changes.withColumn("seq", F.lit(0)).withColumn("mode", F.lit(UPSERT))
-    table.apply(log, ws)
-    return table.read()
+    return candles.join(matches.where(~F.col("_unchanged")).select(*KEY), KEY, "left_semi").select(*CANDLE_COLUMNS)
 
 
 def load_candle_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,8 +338,7 @@ def load_candle_batches(spark: SparkSession, folder: str) -> DataFrame:
     refused = batches.join(verdicts.where(~F.col("passed")).select("batch_id"), "batch_id", "left_semi")
     ws.land(Q.quality_report_by(refused, ["batch_id"]), "quarantine_report")
     ws.land(refused, "quarantine")
-    log = batch_log(batches, verdicts)
-    table.apply(log, ws)
+    table.apply(ws.land(batch_log(batches, verdicts), "log"), ws)
     return table.read()
 
 
@@ -356,6 +355,5 @@ def batch_log(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
     gate_with_arrival; it has one row per batch, so Spark broadcasts it
     when its landed size is small."""
     passing = verdicts.where(F.col("passed")).select("batch_id", "arrived_at")
-    return batches.join(passing, "batch_id").withColumn(
-        "seq", F.struct(F.col("arrived_at").alias("at"), F.col("batch_id").alias("id"))
-    ).withColumn("mode", F.lit(UPSERT))
+    return batches.join(passing, "batch_id").select(
+        *CANDLE_COLUMNS, F.struct(F.col("arrived_at").alias("at"), F.col("batch_id").alias("id")).alias("seq"), F.lit(UPSERT).alias("mode"))

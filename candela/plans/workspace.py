@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leave the ``_SUCCESS`` file that tells that all of a folder has been written."""
+    fs, jpath = hadoop_fs(spark, f"{path}/_SUCCESS")
+    fs.create(jpath, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging); never called on a path
     that came from an argument or the data."""

@@ -51,4 +51,4 @@ def test_one_second_day_with_page_size_one_plans_every_second(spark):
     valid = R.valid_requests(requests(spark, request(1, interval="1s", batch_size=1)))
     plan = R.plan_pages(valid)
     assert plan.count() == 86400
-    assert plan.agg(F.max("page_end_ms")).first()[0] == 1704067200000 + 86399000
+    assert plan.agg(F.max("page_end_ms")).first()[0] == valid.first()["end_ms"]
