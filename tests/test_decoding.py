@@ -13,7 +13,8 @@ def test_outcome_of_each_kind_of_response(spark):
     two = f"[{element(0)},{element(1)}]"
     cases = {  # body, status: outcome, elements
         (two, 200): ("ok", 2), ("\n\t" + two + "\r\n", 200): ("ok", 2), (" [\n] ", 200): ("empty", 0),
-        (two[:-3], 200): ("error", None), ('{"why": "busy"}', 200): ("error", None), ("<html>", 502): ("error", None), ("", 429): ("rate_limited", None),
+        (two[:-3], 200): ("error", None), (f"{two} {two}", 200): ("error", None), (two + "]", 200): ("error", None), (two + "},{" + two, 200): ("error", None),
+        ('{"why": "busy"}', 200): ("error", None), ("<html>", 502): ("error", None), ("", 429): ("rate_limited", None),
     }
     recorded = pages(spark, *[page(i, body, status) for i, (body, status) in enumerate(cases)])
     got = {r["fetch_id"]: (r["outcome"], r["elements"]) for r in P.classify_pages(recorded).collect()}
@@ -45,3 +46,10 @@ def test_unusable_row_is_rejected_alone(spark, bad, reason):
     accepted, rejected = P.decode_pages(pages(spark, page(1, f"[{element(0)},{bad},{element(1)}]")))
     assert [(r["row_index"], r["reason"]) for r in rejected.collect()] == [(1, reason)]
     assert sorted(r["row_index"] for r in accepted.collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("behind", [" [1]", "]", " x", ',"rows":[1]', '},{"rows":[1]'])
+def test_body_with_text_after_the_array_gives_no_candle(spark, behind):
+    recorded = pages(spark, page(1, f"[{element(0)}]{behind}"))
+    assert P.decode_pages(recorded)[0].count() == 0
+    assert [r["reason"] for r in P.malformed_page_rows(recorded).collect()] == ["bad_body"]

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from candela.operators import pages as P
 from candela.operators import quality as Q
+from candela.operators.key_filter import split_by_keys
+from candela.operators.merge import merge_candles
 from candela.plans.workspace import Workspace
+from candela.schema import KEY
 from candela.sinks.table import CandleTable
 from candela.sources.tables import read_batches, read_pages
 from fixtures import candle, candles
@@ -75,3 +78,16 @@ def test_list_partitions_matches_an_exact_count(spark, data_dir):
     for r in exact:
         rows, intervals, files = got[(r["d"], r["symbol"])]
         assert (rows, intervals) == (r["rows"], r["intervals"]) and files >= 1
+
+
+def test_merge_shuffles_only_rows_that_may_match(spark):
+    ws = Workspace(spark, "merge-plan")
+    stored = ws.land(candles(spark, *[candle(m) for m in range(2000)]), "stored")
+    source = ws.land(candles(spark, candle(5, volume=9.0), candle(-1, volume=9.0)), "source")
+    merged = merge_candles(stored, source)
+    merged.collect()
+    assert merged.where("volume = 9").count() == 2 and merged.count() == 2001
+    # each side of the union reads the stored rows; only that of the possible matches exchanges them by key
+    passing = _plan(split_by_keys(stored, source, KEY)[1])
+    assert "hashpartitioning(symbol" not in passing and "SortMergeJoin" not in passing
+    assert split_by_keys(stored, source, KEY)[0].count() < 200
