@@ -8,6 +8,7 @@ checkpoint folder at all (a local run or a test) does a workspace make one.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import tempfile
 import uuid
@@ -42,24 +43,45 @@ class Workspace:
         self.spark = spark
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.root = f"{checkpoint_root(spark)}/candela/{job}-{self.run_id}"
+        self._landed: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def land(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` once as Parquet and read it back, cutting its lineage:
-        later actions read the landed files instead of recomputing."""
+        later actions read the landed files instead of recomputing. The files that its
+        shuffles left on the executors' disks go at once, as nothing reads them again."""
         path = self.path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        with _setting(self.spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            writer.parquet(path)
+        self._landed.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that this workspace has landed, after their last use."""
+        for name in names:
+            self._landed.remove(name)
+            remove_own_folder(self.spark, self.path(name))
+
     def read(self, name: str, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
+@contextlib.contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
+    """The session setting ``key`` is ``value`` for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path object, via the JVM."""
     jvm = spark.sparkContext._jvm
