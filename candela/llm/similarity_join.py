@@ -33,6 +33,15 @@ WORDS = 5
 _ORDER = np.random.default_rng(5).integers(0, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+#: Texts whose shingles a task holds at once.
+_TEXTS = 1024
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, _TEXTS) for at in range(0, len(batch), _TEXTS))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of every text. A shingle is five
     words in a row, or all words of a text with fewer."""
@@ -52,7 +61,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                 yield start + row, np.zeros(0, np.uint64)
 
 
-def _repeated(documents: DataFrame, gather: int = 1 << 21) -> DataFrame:
+def _repeated(documents: DataFrame, gather: int = 1 << 19) -> DataFrame:
     """(shingle, n): shingles that different texts share within some stretch
     of about ``gather`` shingles, and how often. Frequent ones are all found."""
 
@@ -64,7 +73,7 @@ def _repeated(documents: DataFrame, gather: int = 1 << 21) -> DataFrame:
             found, counts = np.unique(np.concatenate([*held.values(), np.zeros(0, np.uint64)]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["shingle", "n"])
 
-        for batch in batches:
+        for batch in _few(batches):
             for _, shingles in shingle_sets(batch.column("text")):
                 held[shingles[:64].tobytes()] = shingles
                 size += len(shingles)
@@ -92,7 +101,7 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
-        for batch in batches:
+        for batch in _few(batches):
             ids = batch.column("doc_id").to_pylist()
             sizes, same, regions, sketches = [], [], [], []
             for row, shingles in shingle_sets(batch.column("text")):
@@ -125,7 +134,7 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
 
 def _sets(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sets = [s.view(np.int64) for _, s in shingle_sets(batch.column("text"))]
             lengths = np.cumsum([0, *map(len, sets)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(
@@ -224,6 +233,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     marked = members.groupBy("region").agg(F.bit_xor(F.xxhash64("node")).alias("m1"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("m2"), F.count(F.lit(1)).alias("m3"))
     members = members.join(marked.groupBy("m1", "m2", "m3").agg(F.min("region").alias("region")).select("region"), "region")
     members = work.land(members, "members")
+    work.drop("shared")
 
     brief = work.land(rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n_shingles", "sketch"), "brief")
 
@@ -241,9 +251,11 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
         sets = sets_of(pairs.select("node").union(pairs.select("pivot")), f"{name}-sets")
         met = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
         union = F.size("shingles") + F.size("pivot_shingles") - met
-        return work.land(pairs.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node").join(
+        linked = work.land(pairs.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node").join(
             sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot").where(
             100 * met >= percent * union).select("node", "pivot"), name)
+        work.drop(f"{name}-pairs", f"{name}-sets")
+        return linked
 
     def joined(labels: DataFrame, found: DataFrame, name: str) -> DataFrame:
         """The classes after those that a link (node, pivot) joins have become one."""
@@ -267,6 +279,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     now = members.join(labels, "node", "left").select("region", "node", "home", F.coalesce("label", "node").alias("label"))
     split = now.groupBy("region").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("members"))
     now = work.land(now.join(split.where("least < most").select("region", "members"), "region").join(sizes, "node"), "open")
+    work.drop("members")
     few = now.where(F.col("members") <= small)
     pivot = few.select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "low", "high")])
     alike = (percent * F.col("low") <= 100 * F.col("pivot_high")) & (percent * F.col("pivot_low") <= 100 * F.col("high"))
@@ -289,6 +302,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     sets = sets_of(placed, "block-sets")
     together = meets.join(placed.join(sets.withColumnRenamed("doc_id", "node"), "node").select("block", "label", "shingles"), "block")
     links = work.land(_linked_classes(together, percent), "linked-classes")
+    work.drop("block-sets", "open", "brief")
     labels = joined(labels, links.select(F.col("a").alias("node"), F.col("b").alias("pivot")).union(found), "all")
 
     classes = rows.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
