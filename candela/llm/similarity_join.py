@@ -12,8 +12,9 @@ Within the regions, each document first meets one pivot, its home, and those
 within the threshold of it form its class. Most regions are then all of one
 class and finished. Where a small region isn't, its members of different classes are
 compared pair by pair. In large ones, the Voronoi regions of the homes are cut
-into blocks, and blocks that share a region meet: sets are sent once for each
-meeting, not once for each pair, and only classes found to be linked come out.
+into blocks, and blocks that share a region meet. Short sketches tell which documents
+may have a partner of another class there; only their sets are sent, once for
+each meeting, not once for each pair, and only classes found to be linked come out.
 No link is lost, and no large group's pairs are ever written out.
 """
 
@@ -163,28 +164,47 @@ def _linked_classes(together: DataFrame, percent: int) -> DataFrame:
         return np.unique(np.stack([label[a], label[b]], 1), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meeting, held = None, []
-
-        def result() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            pairs = linked(rows["label"].to_numpy(), pa.concat_arrays([b.column("shingles") for b in held]))
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-        for batch in batches:
-            keys = batch.column("meeting").to_numpy()
-            edges = np.flatnonzero(np.diff(keys)) + 1
-            for start, end in zip([0, *edges], [*edges, len(keys)]):
-                if start < end and keys[start] != meeting:
-                    if held:
-                        yield result()
-                    meeting, held = keys[start], []
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield result()
+        for _, held in _meetings(batches):
+            pairs = linked(np.concatenate([b.column("label").to_numpy() for b in held]), pa.concat_arrays([b.column("shingles") for b in held]))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long")
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """Each meeting with its rows, which come one after the other."""
+    meeting, held = None, []
+    for batch in batches:
+        keys = batch.column("meeting").to_numpy()
+        edges = np.flatnonzero(np.diff(keys)) + 1
+        for start, end in zip([0, *edges], [*edges, len(keys)]):
+            if start < end and keys[start] != meeting:
+                if held:
+                    yield meeting, held
+                meeting, held = keys[start], []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield meeting, held
+
+
+def _with_partner(together: DataFrame, percent: int) -> DataFrame:
+    """(meeting, node): those that may link with a document of another class in
+    their meeting, going by the sketches. ``together``: meeting, node, label, n_shingles, sketch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting, held in _meetings(batches):
+            node, label, size = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("node", "label", "n_shingles"))
+            sketch = np.concatenate([b.column("sketch").flatten().to_numpy() for b in held]).reshape(len(node), -1)
+            bits = np.unpackbits(sketch.view(np.uint8), axis=1).astype(np.float32)
+            ones = bits.sum(1)
+            apart = ones[:, None] + ones - 2 * (bits @ bits.T)
+            close = ((100 + percent) * apart <= (100 - percent) * (size[:, None] + size)) & (label[:, None] != label)
+            found = node[close.any(1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), meeting)), pa.array(found)], names=["meeting", "node"])
+
+    return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "meeting long, node long")
+
+
 def connect(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(node, label) of every node in ``links`` (a, b): the smallest node that
     it reaches. Labels spread over links and then jump to their own label's
@@ -299,8 +319,10 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     other = held.select("region", F.col("block").alias("block_b"), F.col("own").alias("own_b"))
     meets = held.join(other, "region").where((F.col("block") <= F.col("block_b")) & ~F.coalesce(F.col("own") == F.col("own_b"), F.lit(False)))
     meets = meets.select(F.xxhash64("block", "block_b").alias("meeting"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")).distinct()
-    sets = sets_of(placed, "block-sets")
-    together = meets.join(placed.join(sets.withColumnRenamed("doc_id", "node"), "node").select("block", "label", "shingles"), "block")
+    outline = placed.join(brief.withColumnRenamed("doc_id", "node"), "node").select("block", "node", "label", "n_shingles", "sketch")
+    close = work.land(_with_partner(meets.join(outline, "block"), percent).distinct(), "close")
+    sets = sets_of(close, "block-sets").withColumnRenamed("doc_id", "node")
+    together = close.join(placed.select("node", "label").distinct(), "node").join(sets, "node").select("meeting", "label", "shingles")
     links = work.land(_linked_classes(together, percent), "linked-classes")
     work.drop("block-sets", "open", "brief")
     labels = joined(labels, links.select(F.col("a").alias("node"), F.col("b").alias("pivot")).union(found), "all")
