@@ -262,21 +262,30 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
         keys = nodes.select(F.xxhash64("node").alias("hash"))
         return work.land(_sets(keep_possible(texts.withColumn("hash", F.xxhash64("doc_id")), "hash", keys, "hash").drop("hash")), name)
 
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
-        """(node, pivot) of the ``pairs`` that are linked. Sets are fetched only where the sketches leave that open."""
+    def possible(pairs: DataFrame, name: str) -> DataFrame:
+        """The ``pairs`` (node, pivot) that may be linked, going by the sketches."""
         a, b = (brief.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"{k}_n"), F.col("sketch").alias(f"{k}_sketch")) for k in ("node", "pivot"))
         apart = F.aggregate(F.zip_with("node_sketch", "pivot_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
         open_ = (100 + percent) * apart <= (100 - percent) * (F.col("node_n") + F.col("pivot_n"))
-        pairs = work.land(pairs.join(a, "node").join(b, "pivot").where(open_).select("node", "pivot").distinct(), f"{name}-pairs")
+        return work.land(pairs.join(a, "node").join(b, "pivot").where(open_).select("node", "pivot").distinct(), f"{name}-pairs")
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        """The ``pairs`` (node, pivot) that are linked, going by their sets."""
         sets = sets_of(pairs.select("node").union(pairs.select("pivot")), f"{name}-sets")
         met = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
         union = F.size("shingles") + F.size("pivot_shingles") - met
         linked = work.land(pairs.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node").join(
             sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot").where(
             100 * met >= percent * union).select("node", "pivot"), name)
-        work.drop(f"{name}-pairs", f"{name}-sets")
+        work.drop(f"{name}-sets")
         return linked
 
+    def of_two_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The ``pairs`` whose members aren't of one class yet, with their classes a and b."""
+        a, b = (labels.select(F.col("node").alias(k), F.col("label").alias(f"{k}_label")) for k in ("node", "pivot"))
+        own = [F.coalesce(f"{k}_label", k) for k in ("node", "pivot")]
+        return pairs.join(a, "node", "left").join(b, "pivot", "left").where(own[0] != own[1]).select("node", "pivot", F.least(*own).alias("a"), F.greatest(*own).alias("b"))
+
     def joined(labels: DataFrame, found: DataFrame, name: str) -> DataFrame:
         """The classes after those that a link (node, pivot) joins have become one."""
         a, b = (labels.select(F.col("node").alias(k), F.col("label").alias(f"{k}_label")) for k in ("node", "pivot"))
@@ -291,7 +300,7 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
 
     # first, each document meets one pivot, its home: the least among its regions' least members
     home = members.join(members.groupBy("region").agg(F.min("node").alias("pivot")), "region").groupBy("node").agg(F.min("pivot").alias("pivot"))
-    labels = joined(labels, compare(home.where("node <> pivot"), "home"), "home")
+    labels = joined(labels, compare(possible(home.where("node <> pivot").select("node", "pivot"), "home"), "home"), "home")
     members = members.join(home.withColumnRenamed("pivot", "home"), "node")
 
     # regions that still have members of different classes; in small ones these members are compared pair by pair
@@ -304,7 +313,11 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     pivot = few.select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "low", "high")])
     alike = (percent * F.col("low") <= 100 * F.col("pivot_high")) & (percent * F.col("pivot_low") <= 100 * F.col("high"))
     pairs = few.join(pivot, "region").where((F.col("node") > F.col("pivot_node")) & (F.col("label") != F.col("pivot_label")) & alike)
-    found = compare(pairs.select("node", F.col("pivot_node").alias("pivot")).distinct(), "near")
+    pairs = possible(pairs.select("node", F.col("pivot_node").alias("pivot")), "near")
+    # one link joins two classes, so one pair of each two goes first, and most of the others needn't be compared
+    first = of_two_classes(pairs, labels).groupBy("a", "b").agg(F.min(F.struct("node", "pivot")).alias("pair")).select("pair.*")
+    labels = joined(labels, compare(work.land(first, "first-pairs"), "first"), "first")
+    found = compare(work.land(of_two_classes(pairs, labels).select("node", "pivot"), "other-pairs"), "other")
 
     # in the others they meet in blocks of the same home
     now = now.where(F.col("members") > small)
