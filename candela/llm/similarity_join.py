@@ -133,23 +133,42 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
     return documents.mapInArrow(run, "doc_id long, n_shingles int, same_as long, regions array<long>, sketch array<long>")
 
 
-def _sets(documents: DataFrame) -> DataFrame:
+def _linked_pairs(together: DataFrame, percent: int) -> DataFrame:
+    """(node, pivot): the pairs whose sets are linked. ``together``: pivot, part, node,
+    text. The pivot's own text comes first and stays at hand while the others pass."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, pivots = None, []
         for batch in _few(batches):
-            sets = [s.view(np.int64) for _, s in shingle_sets(batch.column("text"))]
-            lengths = np.cumsum([0, *map(len, sets)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(
-                pa.array(lengths, pa.int32()), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))], names=["doc_id", "shingles"])
+            pivot, part, node = (batch.column(c).to_pylist() for c in ("pivot", "part", "node"))
+            found = []
+            for row, shingles in shingle_sets(batch.column("text")):
+                if (pivot[row], part[row]) != now:
+                    now, pivots = (pivot[row], part[row]), []
+                if node[row] == pivot[row]:
+                    pivots.append(shingles)
+                elif any(_linked(shingles, other, percent) for other in pivots):
+                    found.append(row)
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(found, pa.int64())) for c in ("node", "pivot")], names=["node", "pivot"])
+
+    order = ["pivot", "part", F.col("node") != F.col("pivot")]
+    return together.repartition("pivot", "part").sortWithinPartitions(*order).mapInArrow(run, "node long, pivot long").distinct()
 
-    return documents.mapInArrow(run, "doc_id long, shingles array<long>")
+
+def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are linked."""
+    if not len(a) or not len(b):
+        return False
+    met = int((b[np.searchsorted(b, a).clip(max=len(b) - 1)] == a).sum())
+    return 100 * met >= percent * (len(a) + len(b) - met)
 
 
 def _linked_classes(together: DataFrame, percent: int) -> DataFrame:
-    """(a, b): classes joined by a link between sets of one meeting. ``together``: meeting, label, shingles."""
+    """(a, b): classes joined by a link between sets of one meeting. ``together``: meeting, label, text."""
 
-    def linked(label: np.ndarray, sets: pa.ListArray) -> np.ndarray:
-        size = np.diff(sets.offsets.to_numpy())
-        values, place, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    def linked(label: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        size = np.array([len(s) for s in sets])
+        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner, place = np.repeat(np.arange(len(size)), size)[times[place] > 1], place[times[place] > 1]
         order = np.argsort(place, kind="stable")
         owner, (_, column) = owner[order], np.unique(place[order], return_inverse=True)
@@ -165,7 +184,8 @@ def _linked_classes(together: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, held in _meetings(batches):
-            pairs = linked(np.concatenate([b.column("label").to_numpy() for b in held]), pa.concat_arrays([b.column("shingles") for b in held]))
+            sets = [shingles for b in held for _, shingles in shingle_sets(b.column("text"))]
+            pairs = linked(np.concatenate([b.column("label").to_numpy() for b in held]), sets)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long")
@@ -188,7 +208,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.
 
 
 def _with_partner(together: DataFrame, percent: int) -> DataFrame:
-    """(meeting, node): those that may link with a document of another class in
+    """(meeting, node, label): those that may link with a document of another class in
     their meeting, going by the sketches. ``together``: meeting, node, label, n_shingles, sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +219,10 @@ def _with_partner(together: DataFrame, percent: int) -> DataFrame:
             ones = bits.sum(1)
             apart = ones[:, None] + ones - 2 * (bits @ bits.T)
             close = ((100 + percent) * apart <= (100 - percent) * (size[:, None] + size)) & (label[:, None] != label)
-            found = node[close.any(1)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), meeting)), pa.array(found)], names=["meeting", "node"])
+            found = close.any(1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(found.sum(), meeting)), pa.array(node[found]), pa.array(label[found])], names=["meeting", "node", "label"])
 
-    return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "meeting long, node long")
+    return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "meeting long, node long, label long")
 
 
 def connect(links: DataFrame, work: Workspace, name: str) -> DataFrame:
@@ -253,14 +273,15 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     marked = members.groupBy("region").agg(F.bit_xor(F.xxhash64("node")).alias("m1"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("m2"), F.count(F.lit(1)).alias("m3"))
     members = members.join(marked.groupBy("m1", "m2", "m3").agg(F.min("region").alias("region")).select("region"), "region")
     members = work.land(members, "members")
-    work.drop("shared")
-
     brief = work.land(rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n_shingles", "sketch"), "brief")
+    rows = work.land(rows.select("doc_id", "n_shingles", "same_as"), "sizes")
+    work.drop("shared", "rows")
 
-    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
-        """The shingles of the documents in ``nodes`` (and a few others)."""
-        keys = nodes.select(F.xxhash64("node").alias("hash"))
-        return work.land(_sets(keep_possible(texts.withColumn("hash", F.xxhash64("doc_id")), "hash", keys, "hash").drop("hash")), name)
+    def with_texts(nodes: DataFrame, name: str) -> DataFrame:
+        """``nodes`` with the texts of their ``node``. Texts go, not sets: they take less room on their way."""
+        nodes = work.land(nodes, name)
+        held = keep_possible(texts.withColumn("hash", F.xxhash64("doc_id")), "hash", nodes.select(F.xxhash64("node").alias("hash")), "hash")
+        return nodes.join(held.select(F.col("doc_id").alias("node"), "text"), "node")
 
     def possible(pairs: DataFrame, name: str) -> DataFrame:
         """The ``pairs`` (node, pivot) that may be linked, going by the sketches."""
@@ -270,15 +291,13 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
         return work.land(pairs.join(a, "node").join(b, "pivot").where(open_).select("node", "pivot").distinct(), f"{name}-pairs")
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        """The ``pairs`` (node, pivot) that are linked, going by their sets."""
-        sets = sets_of(pairs.select("node").union(pairs.select("pivot")), f"{name}-sets")
-        met = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-        union = F.size("shingles") + F.size("pivot_shingles") - met
-        linked = work.land(pairs.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node").join(
-            sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot").where(
-            100 * met >= percent * union).select("node", "pivot"), name)
-        work.drop(f"{name}-sets")
-        return linked
+        """The ``pairs`` (node, pivot) that are linked, going by their sets. A
+        pivot's text goes out once for about ``block`` partners."""
+        large = pairs.groupBy("pivot").count().where(F.col("count") > block)
+        dealt = pairs.join(large, "pivot", "left").select(
+            "pivot", F.pmod(F.xxhash64("node"), F.coalesce(F.ceil(F.col("count") / block), F.lit(1))).alias("part"), "node")
+        both = dealt.union(dealt.select("pivot", "part", F.col("pivot").alias("node")).distinct())
+        return work.land(_linked_pairs(with_texts(both, f"{name}-sent"), percent), name)
 
     def of_two_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """The ``pairs`` whose members aren't of one class yet, with their classes a and b."""
@@ -333,11 +352,9 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     meets = held.join(other, "region").where((F.col("block") <= F.col("block_b")) & ~F.coalesce(F.col("own") == F.col("own_b"), F.lit(False)))
     meets = meets.select(F.xxhash64("block", "block_b").alias("meeting"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block")).distinct()
     outline = placed.join(brief.withColumnRenamed("doc_id", "node"), "node").select("block", "node", "label", "n_shingles", "sketch")
-    close = work.land(_with_partner(meets.join(outline, "block"), percent).distinct(), "close")
-    sets = sets_of(close, "block-sets").withColumnRenamed("doc_id", "node")
-    together = close.join(placed.select("node", "label").distinct(), "node").join(sets, "node").select("meeting", "label", "shingles")
-    links = work.land(_linked_classes(together, percent), "linked-classes")
-    work.drop("block-sets", "open", "brief")
+    close = _with_partner(meets.join(outline, "block"), percent).distinct()
+    links = work.land(_linked_classes(with_texts(close, "block-sent").select("meeting", "label", "text"), percent), "linked-classes")
+    work.drop("open", "brief")
     labels = joined(labels, links.select(F.col("a").alias("node"), F.col("b").alias("pivot")).union(found), "all")
 
     classes = rows.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
