@@ -3,11 +3,12 @@
 E-mail addresses, IP addresses, card and telephone numbers are found by pattern.
 Removing them isn't enough where other words of the text point to the same
 person, so the corpus is asked: how much does a term tell about a protected
-value? That is their pointwise mutual information, from the numbers of documents
-that hold either and both. A term that yields at least a given share of all
-information about the value is generalised, or removed if it always
+value? That is the probability of the value where the term occurs, from the numbers
+of documents that hold either and both, beyond what chance gives. A term that takes at
+least a given share of the doubt away is generalised, or removed if it always
 comes with the value. Every value is assessed, also one that a single text holds;
-few observations count for less, as the numbers are smoothed towards chance.
+few observations count for less, as the numbers are smoothed towards chance. The
+measure is the same in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPANS = "array<struct<start: long, kind: int, end: long, value: string>>"
+_SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())]))
 #: Terms are runs of letters and digits; bytes above ASCII count as letters.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -76,33 +78,41 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def _base_spans(texts: DataFrame) -> DataFrame:
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [[dict(zip(("start", "kind", "end", "value"), x)) for x in find_spans(t.as_py())] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, kind)],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, _SPAN_LIST)],
                                              names=["doc_id", "text_hash", "spans"])
 
     return texts.mapInArrow(run, f"doc_id long, text_hash long, spans {_SPANS}")
 
 
+def _distinct_terms(column: pa.Array, wanted: HashFilter | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, term) for every distinct term, or wanted one, of each text; terms by hash, in the order of the rows."""
+    for first, end, data, offsets in text_slices(column):
+        terms, _, _, word = word_spans(data, offsets, _BETWEEN)
+        row = np.repeat(np.arange(first, end), np.diff(word))
+        if wanted is not None:
+            keep = wanted.may_have(terms)
+            row, terms = row[keep], terms[keep]
+        order = np.lexsort((terms, row))
+        row, terms = row[order], terms[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])
+        yield row[new], terms[new]
+
+
 def _terms(texts: DataFrame) -> DataFrame:
-    """Every term of each text by hash, with its place in characters."""
+    """The distinct terms of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column("text")):
-                hashes, starts, ends, word = word_spans(data, offsets, _BETWEEN)
-                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                row = np.repeat(np.arange(end - first), np.diff(word))
-                begin = characters[offsets[row]]
-                keys = [batch.column(c).take(pa.array(row + first)) for c in ("doc_id", "text_hash")]
-                yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(hashes.view(np.int64)), pa.array(characters[starts] - begin), pa.array(characters[ends + 1] - begin)],
-                    names=["doc_id", "text_hash", "term", "start", "end"])
+            found = [*_distinct_terms(batch.column("text"))]
+            row, terms = (np.concatenate([np.zeros(0, t), *part]) for t, part in zip((np.int64, np.uint64), zip(*found) if found else ((), ())))
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(batch) + 1)), pa.int32()), pa.array(terms.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), lists], names=["doc_id", "text_hash", "terms"])
 
-    return texts.mapInArrow(run, "doc_id long, text_hash long, term long, start long, end long")
+    return texts.mapInArrow(run, "doc_id long, text_hash long, terms array<long>")
 
 
 def _documents_with(texts: DataFrame, wanted: HashFilter) -> DataFrame:
@@ -110,29 +120,43 @@ def _documents_with(texts: DataFrame, wanted: HashFilter) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, _, data, offsets in text_slices(batch.column("text")):
-                hashes, _, _, word = word_spans(data, offsets, _BETWEEN)
-                keep = np.flatnonzero(wanted.may_have(hashes))
-                row = np.searchsorted(word, keep, "right")
-                order = np.lexsort((hashes[keep], row))
-                row, hashes = row[order], hashes[keep][order]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
-                found.append(hashes[new])
-            terms, n = np.unique(np.concatenate(found), return_counts=True)
+            found = [terms for _, terms in _distinct_terms(batch.column("text"), wanted)]
+            terms, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], names=["term", "n"])
 
     return texts.select("text").mapInArrow(run, "term long, n long")
 
 
-def find_personal_data(documents: DataFrame, share: float = 0.9, prior: float = 1.0) -> DataFrame:
+def _places(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, terms): where each text has the terms in its ``telling``
+    (term, kind), as spans in characters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for first, end, data, offsets in text_slices(batch.column("text")):
+                terms, starts, ends, word = word_spans(data, offsets, _BETWEEN)
+                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                for row in range(end - first):
+                    kinds = {t["term"]: t["kind"] for t in batch.column("telling")[first + row].as_py()}
+                    here = slice(word[row], word[row + 1])
+                    at = np.flatnonzero(np.isin(terms[here].view(np.int64), np.array([*kinds], np.int64))) + word[row]
+                    begin = characters[offsets[row]]
+                    out.append([{"start": characters[starts[k]] - begin, "kind": kinds[int(terms[k].view(np.int64))],
+                                 "end": characters[ends[k] + 1] - begin, "value": None} for k in at])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(out, _SPAN_LIST)], names=["doc_id", "text_hash", "terms"])
+
+    return texts.mapInArrow(run, f"doc_id long, text_hash long, terms {_SPANS}")
+
+
+def find_personal_data(documents: DataFrame, share: float = 0.45, prior: float = 1.0) -> DataFrame:
     """(doc_id, text_hash, spans) of every document; spans hold start, kind (a
     position in ``KINDS``), end and value, sorted by start and kind.
 
-    A term is listed in documents with a protected value of which it yields at
-    least ``share`` of all information (``secret_term``: it never comes without
-    the value). How often the value comes with the term is smoothed by ``prior``
+    A term is listed in documents with a protected value if it takes away at least
+    ``share`` of the doubt about it (``secret_term``: it never comes without
+    the value). With the default, a term of a single text still counts; from 0.5
+    on, it takes two texts or more. How often the value comes with the term is smoothed by ``prior``
     more texts that hold the term and have the value as often as any text, so a
     term seen once tells less than one seen often. Terms inside a listed address or
     number aren't listed again. A null text counts as empty; repeated rows
@@ -150,20 +174,24 @@ def find_personal_data(documents: DataFrame, share: float = 0.9, prior: float =
 
     held = keep_possible(texts.withColumn("_hash", F.xxhash64("doc_id", "text_hash")), "_hash",
                          protected.select(F.xxhash64("doc_id", "text_hash").alias("_hash")), "_hash").drop("_hash")
-    places = work.land(_terms(held), "terms")
-    both = places.select("doc_id", "text_hash", "term").distinct().join(protected, ["doc_id", "text_hash"]).groupBy("value", "term").agg(
-        F.sum("rows").alias("with_both"), F.first("with_value").alias("with_value"), F.count_distinct("text_hash").alias("texts"))
-    often = _documents_with(texts, HashFilter(places, "term")).groupBy("term").agg(F.sum("n").alias("with_term"))
+    terms = work.land(_terms(held), "terms")
+    often = _documents_with(texts, HashFilter(terms.select(F.explode("terms").alias("term")), "term"))
+    often = work.land(often.groupBy("term").agg(F.sum("n").alias("with_term")), "often")
+    # a term more common than the value by far can't tell it, so such pairs needn't be counted
+    pairs = terms.join(protected.drop("rows"), ["doc_id", "text_hash"]).select("doc_id", "text_hash", "value", "with_value", F.explode("terms").alias("term"))
+    both = pairs.join(often, "term").where(F.col("with_value") >= share * F.col("with_term")).groupBy("value", "term").agg(
+        F.count(F.lit(1)).alias("with_both"), F.first("with_value").alias("with_value"), F.first("with_term").alias("with_term"), F.count_distinct("text_hash").alias("texts"))
     chance = F.col("with_value") / F.lit(float(total))
     added = F.lit(prior) * F.col("with_both") / F.col("texts")  # copies of a text are no further evidence
-    told = F.log2((F.col("with_both") + added * chance) / (F.col("with_term") + added) / chance)
-    telling = both.join(often, "term").where((chance < 1) & (told >= -share * F.log2(chance))).select(
+    telling = both.where((chance < 1) & (F.col("with_both") - chance * F.col("with_term") >= share * (1 - chance) * (F.col("with_term") + added))).select(
         "value", "term", F.when(F.col("with_both") >= F.col("with_term"), 5).otherwise(4).alias("kind"))
-    kinds = protected.join(telling, "value").groupBy("doc_id", "text_hash", "term").agg(F.max("kind").alias("kind"))
-    terms = places.distinct().join(kinds, ["doc_id", "text_hash", "term"]).groupBy("doc_id", "text_hash").agg(F.collect_list(
-        F.struct("start", "kind", "end", F.lit(None).cast("string").alias("value"))).alias("terms"))
+    told = pairs.join(work.land(telling, "telling"), ["value", "term"]).groupBy("doc_id", "text_hash", "term").agg(F.max("kind").alias("kind"))
+    told = work.land(told.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("term", "kind")).alias("telling")), "told")
+    work.drop("terms", "often")
+    # only now are these terms' places looked up
+    places = _places(held.join(told, ["doc_id", "text_hash"])).dropDuplicates(["doc_id", "text_hash"])
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    found = base.join(terms.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "terms"), same, "left")
+    found = base.join(places.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "terms"), same, "left")
     apart = F.expr("filter(terms, t -> not exists(spans, s -> t.start < s.end and s.start < t.end))")
     return found.select("doc_id", "text_hash", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
         F.array_sort(F.concat("spans", apart))).alias("spans"))
