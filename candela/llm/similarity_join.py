@@ -21,6 +21,7 @@ No link is lost, and no large group's pairs are ever written out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -290,14 +291,17 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
         open_ = (100 + percent) * apart <= (100 - percent) * (F.col("node_n") + F.col("pivot_n"))
         return work.land(pairs.join(a, "node").join(b, "pivot").where(open_).select("node", "pivot").distinct(), f"{name}-pairs")
 
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
+    def compare(pairs: DataFrame, name: str, steps: int = 1) -> DataFrame:
         """The ``pairs`` (node, pivot) that are linked, going by their sets. A
-        pivot's text goes out once for about ``block`` partners."""
+        pivot's text goes out once for about ``block`` partners. Done in ``steps``,
+        as the texts of one are off the disks before the next begins."""
         large = pairs.groupBy("pivot").count().where(F.col("count") > block)
         dealt = pairs.join(large, "pivot", "left").select(
             "pivot", F.pmod(F.xxhash64("node"), F.coalesce(F.ceil(F.col("count") / block), F.lit(1))).alias("part"), "node")
         both = dealt.union(dealt.select("pivot", "part", F.col("pivot").alias("node")).distinct())
-        return work.land(_linked_pairs(with_texts(both, f"{name}-sent"), percent), name)
+        step = F.pmod(F.xxhash64("pivot"), F.lit(steps))
+        found = [work.land(_linked_pairs(with_texts(both.where(step == k), f"{name}-sent-{k}"), percent), f"{name}-{k}") for k in range(steps)]
+        return reduce(DataFrame.union, found)
 
     def of_two_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """The ``pairs`` whose members aren't of one class yet, with their classes a and b."""
@@ -335,8 +339,8 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     pairs = possible(pairs.select("node", F.col("pivot_node").alias("pivot")), "near")
     # one link joins two classes, so one pair of each two goes first, and most of the others needn't be compared
     first = of_two_classes(pairs, labels).groupBy("a", "b").agg(F.min(F.struct("node", "pivot")).alias("pair")).select("pair.*")
-    labels = joined(labels, compare(work.land(first, "first-pairs"), "first"), "first")
-    found = compare(work.land(of_two_classes(pairs, labels).select("node", "pivot"), "other-pairs"), "other")
+    labels = joined(labels, compare(work.land(first, "first-pairs"), "first", 4), "first")
+    found = compare(work.land(of_two_classes(pairs, labels).select("node", "pivot"), "other-pairs"), "other", 4)
 
     # in the others they meet in blocks of the same home
     now = now.where(F.col("members") > small)
