@@ -114,16 +114,13 @@ class LanguageModel:
         return out
 
 
-def build_model(texts: dict[str, list[str]], text_bytes: int = 20_000) -> LanguageModel:
-    """Suffix automata of up to ``text_bytes`` bytes of text per language,
-    taken evenly from the texts given for it."""
+def build_model(texts: dict[str, list[str]]) -> LanguageModel:
+    """A suffix automaton of all the texts given for each language."""
     parts = {}
     for language in sorted(texts):
-        known = [t for t in texts[language] if t]
-        part = max(1, text_bytes // max(len(known), 1))
-        cut = [t.encode()[:part] for t in known]
-        if cut:
-            data = np.frombuffer(b" ".join(cut), np.uint8)
+        known = [t.encode() for t in texts[language] if t]
+        if known:
+            data = np.frombuffer(b" ".join(known), np.uint8)
             parts[language] = _symbols(data, np.array([0, len(data)]))[0]
     if not parts:
         return LanguageModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros(0, np.int32), np.zeros(0))
@@ -144,13 +141,16 @@ def build_model(texts: dict[str, list[str]], text_bytes: int = 20_000) -> Langua
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 40, text_bytes: int = 20_000) -> LanguageModel:
     """Learns from at most ``texts_per_language`` rows (text, lang) of each
-    language, chosen by a hash of the text. The driver holds that sample only."""
-    text = F.substring("text", 1, text_bytes)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash", "_text"))
+    language, chosen by a hash of the text. Texts are learned whole, and no further one is
+    taken once they have ``text_bytes`` bytes; longer texts than that come last.
+    The driver holds that sample only."""
+    size = F.octet_length("text")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_long", "_hash", "text"))
+    before = F.coalesce(F.sum(size).over(Window.partitionBy("lang").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sample = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("_hash"), text.alias("_text")).withColumn("_rank", rank).where(
-        F.col("_rank") <= texts_per_language).orderBy("lang", "_rank").toPandas()
-    return build_model({k: g["_text"].tolist() for k, g in sample.groupby("lang")}, text_bytes)
+        "lang", "text", (size > text_bytes).alias("_long"), F.xxhash64("text").alias("_hash")).withColumn("_rank", rank).where(
+        F.col("_rank") <= texts_per_language).withColumn("_before", before).where(F.col("_before") < text_bytes).orderBy("lang", "_rank").toPandas()
+    return build_model({k: g["text"].tolist() for k, g in sample.groupby("lang")})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

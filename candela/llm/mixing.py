@@ -132,7 +132,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, temperin
     else:
         given = weights.groupBy(F.col("source").alias("_source")).agg(F.sum("weight").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("weight", F.coalesce("weight", own))
-    slots = Workspace(documents.sparkSession, "mixing").land(schedule(sizes, cycle, block), "slots").withColumnRenamed("source", "_of")
+    slots = Workspace(documents.sparkSession, "mixing").land(schedule(sizes, cycle, block), "slots").select(
+        F.col("source").alias("_of"), F.col("number").alias("_turn"), F.col("slot").alias("_slot"))
     numbered = number_rows(rows, ["source"], [F.xxhash64("doc_id"), F.col("doc_id")], "_number")
-    here = F.col("source").eqNullSafe(F.col("_of")) & (F.floor(F.col("_number") / block) == F.col("number"))
-    return numbered.join(slots, here).select(*rows.columns, F.col("slot").alias("block"), (F.col("_number") % block).alias("place"))
+    here = F.col("source").eqNullSafe(F.col("_of")) & (F.floor(F.col("_number") / block) == F.col("_turn"))
+    return numbered.join(slots, here).select(*rows.columns, F.col("_slot").alias("block"), (F.col("_number") % block).alias("place"))

@@ -14,8 +14,9 @@ are placed in that order, and sequences follow each other by their earliest piec
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,11 @@ from candela.plans.workspace import Workspace
 
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encodings: dict[int, object] = {}
+#: Runs of white space that the pattern can't match in one go.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
+_encoders: dict[tuple, Callable[[str], list[int]]] = {}
+#: The byte-level vocabulary's one special token.
+END_OF_TEXT = {"<|endoftext|>": 50256}
 #: Rows of a file that are numbered together.
 STRETCH_BITS = 13
 
@@ -39,14 +44,35 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def _encoding(ranks: bytes):
+def token_encoder(ranks: bytes, special: dict[str, int] | None = None) -> Callable[[str], list[int]]:
+    """A function giving a text's token ids. The strings in ``special`` stand
+    for one token each wherever a text holds them."""
     import tiktoken
 
-    key = zlib.crc32(ranks)
-    if key not in _encodings:  # one for each worker process
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    return _encodings[key]
+    special = special or {}
+    key = zlib.crc32(ranks), *sorted(special.items())
+    if key in _encoders:  # one for each worker process
+        return _encoders[key]
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    words, spaces = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}).encode_ordinary for p in (PATTERN, r"\s+"))
+    markers = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+
+    def encode(text: str) -> list[int]:
+        ids: list[int] = []
+        for k, part in enumerate(markers.split(text)):
+            if k % 2:
+                ids.append(special[part])
+                continue
+            at = 0
+            for run in LONG_SPACE.finditer(part):
+                end = run.end() - (run.end() < len(part))  # the last space belongs to the word that follows
+                ids += words(part[at : run.start()]) + spaces(part[run.start() : end])
+                at = end
+            ids += words(part[at:])
+        return ids
+
+    _encoders[key] = encode
+    return encode
 
 
 def _with_rows(documents: DataFrame, work: Workspace) -> DataFrame:
@@ -59,13 +85,13 @@ def _with_rows(documents: DataFrame, work: Workspace) -> DataFrame:
         return work.land(documents.select("doc_id", "text"), "documents").select(*columns)
 
 
-def cut_documents(documents: DataFrame, ranks: bytes, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(documents: DataFrame, ranks: bytes, end_id: int, capacity: int, special: dict[str, int] | None = None) -> DataFrame:
     """(file, row, doc_id, piece, start, length, ids_crc32): the token ids of each text
     plus ``end_id``, cut into pieces of ``capacity`` from the end, so that only the
     first piece may be shorter. A null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encode = token_encoder(ranks, special)
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
             for at, text in enumerate(batch.column("text")):
@@ -130,14 +156,14 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: bytes, end_id: int = 2, capacity: int = 1024, special: dict[str, int] | None = None) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, start,
     length, ids_crc32, sequence_id, offset. Sequences are filled without gaps
     from offset 0. Documents are taken in the order of their files' names and the rows
-    in them. Rows with equal or null ids are packed like any others; an
+    in them. ``special`` gives the ids of strings that are one token each. Rows with equal or null ids are packed like any others; an
     empty text is a piece of one token."""
     work = Workspace(documents.sparkSession, "packing")
-    pieces = work.land(cut_documents(_with_rows(documents, work), ranks, end_id, capacity), "pieces")
+    pieces = work.land(cut_documents(_with_rows(documents, work), ranks, end_id, capacity, special), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = documents.sparkSession.createDataFrame(
         plan_packing(counts, capacity), "of long, first long, end long, sequence long, offset long")

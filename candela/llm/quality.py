@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from candela.llm.common import schema_with, text_slices, word_hashes
 
 NGRAMS = (2, 3, 4)
+#: Features are hashed into 2 ** BITS buckets.
+BITS = 17
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -59,16 +61,21 @@ class QualityModel:
         return out
 
 
-def train(texts: list[str], classes: list[int], bits: int = 17, size: int = 8, epochs: int = 8, rate: float = 20.0,
-          seed: int = 0) -> QualityModel:
-    """Fits vectors and softmax on labelled texts (classes 0 and 1). Without
-    examples of both classes, every text scores 0.5. Both classes weigh the
-    same in total, however rare one is."""
+def features(texts: list[str], bits: int = BITS) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each whole text's buckets, and their shares of its features."""
     rows = []
     for _, _, data, offsets in (x for t in texts for x in text_slices(pa.array([t]))):
         found = np.concatenate([b for b, _, _ in feature_buckets(data, offsets, bits)])
         buckets, counts = np.unique(found, return_counts=True)
         rows.append((buckets, (counts / max(len(found), 1)).astype(np.float32)))
+    return rows
+
+
+def train(rows: list[tuple[np.ndarray, np.ndarray]], classes: list[int], bits: int = BITS, size: int = 8, epochs: int = 8, rate: float = 20.0,
+          seed: int = 0) -> QualityModel:
+    """Fits vectors and softmax on the ``features`` of labelled texts (classes 0 and 1). Without
+    examples of both classes, every text scores 0.5. Both classes weigh the
+    same in total, however rare one is."""
     classes = np.asarray(classes, int)
     share = np.bincount(classes, minlength=2) / max(len(classes), 1)
     if not share[:2].all():
@@ -93,19 +100,28 @@ def train(texts: list[str], classes: list[int], bits: int = 17, size: int = 8, e
     return QualityModel(vectors @ (out[1] - out[0]), bits)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4000,
-                sample_chars: int = 20_000) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4000) -> QualityModel:
     """Trains on at most ``sample_rows`` labelled documents, chosen by a hash
-    of their ids, and on at most ``sample_chars`` characters of each.
+    of their ids. Tasks read the whole texts; the driver gets their buckets only.
 
     Labels other than 0 and 1, null ids and null texts are left out. A
     document with several labels counts once for each.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).cast("int").alias("_class")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = documents.where(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, sample_chars).alias("text")).join(
-        F.broadcast(chosen), "doc_id").orderBy("doc_id", "_class", "text").limit(sample_rows).toPandas()
-    return train(sample["text"].tolist(), sample["_class"].tolist())
+    known = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "_class", F.xxhash64("text").alias("_hash"), "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, shares = zip(*features(batch.column("text").to_pylist())) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
+                                             names=["doc_id", "_class", "_hash", "buckets", "shares"])
+
+    sample = known.mapInArrow(run, schema_with(known.drop("text"), "buckets array<int>, shares array<float>")).orderBy(
+        "doc_id", "_class", "_hash").limit(sample_rows).toArrow()
+    rows = [tuple(np.asarray(x.values) for x in row) for row in zip(sample["buckets"], sample["shares"])]
+    return train(rows, sample["_class"].to_pylist())
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

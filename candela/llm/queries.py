@@ -46,7 +46,7 @@ def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens, packed into sequences of 1,024."""
     ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack_documents(documents(spark, folder), ranks)
+    return packing.pack_documents(documents(spark, folder), ranks, special=packing.END_OF_TEXT)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

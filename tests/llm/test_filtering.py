@@ -44,10 +44,10 @@ def test_quality_of_held_out_texts(spark):
 
 def test_quality_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, None, "old"), (2, "", None, None), (3, "a", None, None), (4, "a b " * 400_000, None, None)], SCHEMA)
-    model = quality.train(["good text", "BAD!!"], [1, 0])
+    model = quality.train(quality.features(["good text", "BAD!!"]), [1, 0])
     scores = {r["doc_id"]: r["score"] for r in quality.score_quality(rows, model).collect()}
     assert scores[1] == scores[2] == 0.5 and all(0 <= s <= 1 for s in scores.values())
-    assert quality.score_quality(rows, quality.train(["one class"], [1])).where("score = 0.5").count() == 4
+    assert quality.score_quality(rows, quality.train(quality.features(["one class"]), [1])).where("score = 0.5").count() == 4
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256_of, lambda text: F.substring(F.sha2(text.cast("binary"), 256), 1, 1)])

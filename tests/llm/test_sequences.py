@@ -37,6 +37,13 @@ def test_shares_that_divide_no_cycle_stay_exact_over_many(spark):
             assert abs(done - (slot + 1) * weight / 57.01) < 1
 
 
+def test_columns_of_any_name_pass_through_mixing(spark):
+    names = ["number", "slot", "weight", "n", "first", "end", "all"]
+    rows = spark.createDataFrame([(i, "ab"[i % 2], *[i] * len(names)) for i in range(40)], "doc_id long, source string, " + ", ".join(f"`{n}` int" for n in names))
+    out = mixing.mix_sources(rows)
+    assert out.columns == [*rows.columns, "block", "place"] and all(r["number"] == r["slot"] == r["doc_id"] for r in out.collect())
+
+
 def test_mixing_nothing_and_equal_ids(spark):
     schema = "doc_id long, source string"
     assert mixing.mix_sources(spark.createDataFrame([], schema)).count() == 0
