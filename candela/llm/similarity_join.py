@@ -336,7 +336,8 @@ def find_similar(documents: DataFrame, percent: int = 75, small: int = 64, block
     pivot = few.select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "low", "high")])
     alike = (percent * F.col("low") <= 100 * F.col("pivot_high")) & (percent * F.col("pivot_low") <= 100 * F.col("high"))
     pairs = few.join(pivot, "region").where((F.col("node") > F.col("pivot_node")) & (F.col("label") != F.col("pivot_label")) & alike)
-    pairs = possible(pairs.select("node", F.col("pivot_node").alias("pivot")), "near")
+    # two documents often share many regions: their pair gets its sketches once
+    pairs = possible(pairs.select("node", F.col("pivot_node").alias("pivot")).distinct(), "near")
     # one link joins two classes, so one pair of each two goes first, and most of the others needn't be compared
     first = of_two_classes(pairs, labels).groupBy("a", "b").agg(F.min(F.struct("node", "pivot")).alias("pair")).select("pair.*")
     labels = joined(labels, compare(work.land(first, "first-pairs"), "first", 4), "first")
