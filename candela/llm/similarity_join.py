@@ -37,6 +37,8 @@ _ORDER = np.random.default_rng(5).integers(0, 1 << 63, WORDS, np.uint64) * np.ui
 
 #: Texts whose shingles a task holds at once.
 _TEXTS = 1024
+#: Bits of a sketch, a power of two.
+_SKETCH = 4096
 
 
 def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +90,10 @@ def _repeated(documents: DataFrame, gather: int = 1 << 19) -> DataFrame:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """1,024 bits, one set for each shingle's hash. Two sets differ in at least as many shingles as their bits."""
-    bits = np.zeros(1024, np.uint8)
-    bits[shingles & np.uint64(1023)] = 1
-    return np.packbits(bits).view(np.int64)
+    """For each of ``_SKETCH`` places that shingles hash to, whether an odd number of them do.
+    Two sets differ in at least as many shingles as their sketches in bits, and sketches of long texts stay telling."""
+    places = (shingles & np.uint64(_SKETCH - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=_SKETCH) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -128,7 +130,7 @@ def _regions(documents: DataFrame, percent: int, frequent: np.ndarray) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(same, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([*regions, np.zeros(0, np.int64)]))),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * 16, pa.int32()), pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)])))],
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * (_SKETCH // 64), pa.int32()), pa.array(np.concatenate([*sketches, np.zeros(0, np.int64)])))],
                 names=["doc_id", "n_shingles", "same_as", "regions", "sketch"])
 
     return documents.mapInArrow(run, "doc_id long, n_shingles int, same_as long, regions array<long>, sketch array<long>")

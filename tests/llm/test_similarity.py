@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from candela.llm import fingerprints, similarity_join
@@ -100,3 +101,13 @@ def test_every_document_is_followed_by_the_next(spark):
         following = lambda i: after[147] if i == 0 else after[i - 3]
         assert all(r["edited_sha256"] == hashlib.sha256(f"{after[r['doc_id']]}>{following(r['doc_id'])}".encode()).hexdigest() for r in clear)
     assert fingerprints.compare_with_next(docs.limit(0), marker).count() == 0
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(4)
+    for n in (0, 1, 30, 1000, 9000):
+        common = random.integers(0, 1 << 63, n, np.uint64)
+        for more in (0, 1, n // 5, 2 * n):
+            a, b = (np.unique(np.concatenate([common, random.integers(0, 1 << 63, k, np.uint64)])) for k in (more, n // 7))
+            bits = np.unpackbits((similarity_join._sketch(a) ^ similarity_join._sketch(b)).view(np.uint8)).sum()
+            assert bits <= len(np.setxor1d(a, b))
