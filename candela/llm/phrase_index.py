@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.common import mix64, text_slices, word_spans
-from candela.plans.workspace import Workspace
+from candela.plans.workspace import Workspace, setting
 
 WINDOW = 10
 SEGMENT_WORDS = 1 << 20
 #: Test words that are sent to the segments at once, and words of an item that stay together.
 BLOCK_WORDS, PIECE_WORDS = 1 << 18, 1 << 12
+#: Parquet looks at the size of a row group only after 100 rows, which would be 100 segments in memory.
+_ROW_GROUPS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20}
 #: Places left free between documents, so that no window reaches into the next one.
 _GAP = 64
 #: Starts that are checked at once.
@@ -87,7 +89,7 @@ def build_index(documents: DataFrame) -> DataFrame:
             yield segment()
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return Workspace(documents.sparkSession, "phrase-index").land(texts.mapInArrow(run, _SEGMENT), "segments")
+    return Workspace(documents.sparkSession, "phrase-index").land(texts.mapInArrow(run, _SEGMENT), "segments", **_ROW_GROUPS)
 
 
 def _pieces(items: DataFrame) -> DataFrame:
@@ -235,7 +237,9 @@ def find_passages(index: DataFrame, items: DataFrame, slack: int = 2) -> DataFra
         rows = pieces.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).toArrow()
         if len(rows):
             found = found.union(_search(index, _Windows(rows), slack))
-    found = work.land(found, "found").groupBy("segment", "row").agg(
+    with setting(work.spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):  # a task holds one segment at a time
+        found = work.land(found, "found")
+    found = found.groupBy("segment", "row").agg(
         *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")],
         F.array_sort(F.flatten(F.collect_list(F.arrays_zip("starts", "stops")))).alias("passages"))
     hit = F.expr("""aggregate(passages, named_struct('reach', 0, 'n', 0L), (s, p) -> named_struct(

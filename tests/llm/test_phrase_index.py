@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from candela.llm import phrase_index
@@ -60,3 +61,13 @@ def test_empty_tables(spark):
     assert find_passages(build_index(none), items).collect() == []
     one = find_passages(build_index(spark.createDataFrame([(1, "a b")], "doc_id long, text string")), items).first()
     assert (one.n_words, one.n_hit, one["items"]) == (2, 0, [])
+
+
+def test_segments_are_stored_so_that_few_are_in_memory_at_once(spark):
+    texts = spark.range(10, numPartitions=1).selectExpr("id AS doc_id", "repeat('some more words ', 400000) AS text")
+    index = build_index(texts)
+    groups = []
+    for file in index.inputFiles():
+        stored = pq.ParquetFile(file.replace("file://", "")).metadata
+        groups += [stored.row_group(n) for n in range(stored.num_row_groups)]
+    assert index.count() == 10 and max(group.total_byte_size for group in groups) < 32 << 20
