@@ -52,6 +52,18 @@ def test_classes_are_exact_whatever_the_limits(spark):
     assert similarity_join.drop_similar(docs).count() == len({c for _, c in expected.values()})
 
 
+def test_pairs_that_share_too_few_regions_are_left_out(spark):
+    # sets of 70 shingles that are linked have 60 in common, so they share 8 of their 18 regions
+    def pairs(shared, elsewhere=0, weight=1, size=70):
+        rows = [(region, weight, node, node, size, size, 18, elsewhere) for region in range(shared) for node in (1, 2)]
+        members = spark.createDataFrame(rows, "region long, weight int, node long, label long, low int, high int, total long, elsewhere long")
+        return [tuple(r) for r in similarity_join._pairs_within(members, 75).collect()]
+
+    assert pairs(7) == [] and pairs(8) == [(2, 1)]
+    assert pairs(2, elsewhere=5) == [] and pairs(2, elsewhere=6) == [(2, 1)]
+    assert pairs(2, weight=3) == [] and pairs(2, weight=4) == [(2, 1)]
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text = "one two three four five six"
     rows = [(None, text, None), (4, text, None), (4, text, None), (4, "other", None), (9, "other", None), (7, text, None)]
