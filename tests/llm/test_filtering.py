@@ -34,6 +34,13 @@ def test_without_known_languages_nothing_is_determined(spark):
     assert language.identify_languages(none, model).count() == 0
 
 
+def test_labelled_texts_reach_the_driver_in_parts(spark):
+    docs = spark.createDataFrame([(i, prose("aa", i), None, None) for i in range(160)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], "doc_id long, quality int")
+    parts = quality.labelled_features(docs, labels, sample_rows=150).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 150 and max(r["count"] for r in parts) <= 20
+
+
 def test_quality_of_held_out_texts(spark):
     text = lambda i: prose("aa", i) if i % 3 else prose("aa", i).upper().replace(" ", "!! ")
     docs = spark.createDataFrame([(i, text(i), None, "old") for i in range(300)], SCHEMA)
