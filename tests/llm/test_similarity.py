@@ -64,6 +64,16 @@ def test_pairs_that_share_too_few_regions_are_left_out(spark):
     assert pairs(2, weight=3) == [] and pairs(2, weight=4) == [(2, 1)]
 
 
+def test_a_region_that_many_share_makes_few_pairs(spark):
+    # 40 made-up sets share 10 regions, and each has 20 smaller ones with one other set; linked ones share 23
+    rows = [(r, n) for r in range(10) for n in range(40)] + [(100 + 20 * (n // 2) + k, n) for n in range(40) for k in range(20)]
+    members = spark.createDataFrame([(r, 1, n, n, 200, 200, 0) for r, n in rows], "region long, weight int, node long, label long, low int, high int, elsewhere long")
+    neighbours = [(n + 1, n) for n in range(0, 40, 2)]
+    assert sorted(tuple(r) for r in similarity_join._pairs_within(members, 75).collect()) == neighbours
+    assert similarity_join._shared_regions(members, 75).count() == 8 * len(neighbours)
+    assert similarity_join._shared_regions(members, 75, one_pivot=True).select("node", "pivot").distinct().count() == len(neighbours)
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text = "one two three four five six"
     rows = [(None, text, None), (4, text, None), (4, text, None), (4, "other", None), (9, "other", None), (7, text, None)]
